@@ -21,12 +21,25 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse text holding exactly one JSON object; null for anything else."""
-    arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+def parse_object_array(text: Column, schema: T.StructType) -> Column:
+    """First step of :func:`object_from_array`: the text wrapped in ``[...]`` and parsed."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+
+
+def object_from_array(arr: Column) -> Column:
+    """The single object of a wrapped parse; null unless the text was exactly one object."""
     return F.when((F.size(arr) == 1) & arr.getItem(0).isNotNull(), arr.getItem(0))
 
 
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """Parse text holding exactly one JSON object; null for anything else.
+
+    Callers that read several fields should put the result in a column of its
+    own first, so the parse runs once per row.
+    """
+    return object_from_array(parse_object_array(text, schema))
+
+
 def is_array_text(text: Column) -> Column:
     """True when the text is one complete JSON array (nothing before or after)."""
     wrapped = F.from_json(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseflow.functions.json import counter, id_or_zero, parse_object, utf8_text
+from caseflow.functions.json import counter, id_or_zero, object_from_array, parse_object_array, utf8_text
 from caseflow.operators.sequence import global_rank, latest_by_key, with_previous
 
 COUNTERS = ["currentConfirmedCount", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
@@ -49,7 +49,10 @@ def classify_reports(envelope: DataFrame) -> DataFrame:
     nested array or as a string holding one.
     """
     value = F.col("value")
-    rec = parse_object(utf8_text(value), _REPORT)
+    base = ["topic", "partition", "offset", "timestamp", "value"]
+    parsed = envelope.select(*base, parse_object_array(utf8_text(value), _REPORT).alias("_arr"))
+    parsed = parsed.select(*base, object_from_array(F.col("_arr")).alias("_rec"))
+    rec = F.col("_rec")
     reason = (F.when(value.isNull(), "null_value")
                .when(F.octet_length(value) == 0, "empty_value")
                .when(rec.isNull(), "not_json"))
@@ -58,7 +61,7 @@ def classify_reports(envelope: DataFrame) -> DataFrame:
     cols += [id_or_zero(rec["locationId"]).alias("locationId"), id_or_zero(rec["pid"]).alias("pid"),
              rec["datetime"].alias("datetime"), rec["statisticsData"].alias("statisticsData"),
              rec["statisticsData"].isNotNull().alias("is_province")]
-    return envelope.select("topic", "partition", "offset", "timestamp", *cols, reason.alias("reason"))
+    return parsed.select("topic", "partition", "offset", "timestamp", *cols, reason.alias("reason"))
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.functions.dates import local_date
-from caseflow.functions.json import parse_object, utf8_text, variant_integer, variant_string, variant_type
+from caseflow.functions.json import (object_from_array, parse_object_array, utf8_text, variant_integer,
+                                     variant_string, variant_type)
 
 # Kinds of movement, as they appear in the "from" member, with ledger column and sign:
 # purchased, allocated, donated (inflows); consumed, demanded (outflows).
@@ -40,7 +41,11 @@ def classify_supply(envelope: DataFrame) -> DataFrame:
     invalid UTF-8 or not an object), ``missing_name`` (absent or not a string),
     ``unknown_kind``, ``missing_count`` (absent or null), ``bad_count``.
     """
-    rec = parse_object(utf8_text(F.col("value")), _MOVEMENT)
+    parsed = envelope.select("topic", "partition", "offset", "timestamp", "value",
+                             parse_object_array(utf8_text(F.col("value")), _MOVEMENT).alias("_arr"))
+    parsed = parsed.select("topic", "partition", "offset", "timestamp", "value",
+                           object_from_array(F.col("_arr")).alias("_rec"))
+    rec = F.col("_rec")
     name = variant_string(rec["name"])
     kind = variant_string(rec["from"])
     count = rec["count"]
@@ -52,7 +57,7 @@ def classify_supply(envelope: DataFrame) -> DataFrame:
                .when(~known, "unknown_kind")
                .when(count.isNull() | (variant_type(count) == "VOID"), "missing_count")
                .when(quantity.isNull(), "bad_count"))
-    return envelope.select(
+    return parsed.select(
         "topic", "partition", "offset", "timestamp",
         name.alias("name"), kind.alias("kind"), quantity.alias("quantity"), reason.alias("reason"),
     )

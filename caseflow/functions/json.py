@@ -86,3 +86,14 @@ def variant_integer(v: Column) -> Column:
     t = variant_type(v)
     return (F.when(t.isin(*INTEGER_VARIANT_TYPES), F.try_variant_get(v, "$", "bigint"))
             .when(t == "STRING", F.variant_get(v, "$", "string").try_cast("bigint")))
+
+
+def compute_once(df):
+    """Evaluate every column of ``df`` once per row, before any later filter.
+
+    The optimizer pushes filters through projections by substituting the
+    projected expressions, which would run a JSON parse again inside each
+    filter.  Filters are never pushed below a generator on its own output, so
+    the columns pass through a one-element ``inline``.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseflow.functions.json import counter, id_or_zero, object_from_array, parse_object_array, utf8_text
+from caseflow.functions.json import compute_once, counter, id_or_zero, object_from_array, parse_object_array, utf8_text
 from caseflow.operators.sequence import global_rank, latest_by_key, with_previous
 
 COUNTERS = ["currentConfirmedCount", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
@@ -61,7 +61,7 @@ def classify_reports(envelope: DataFrame) -> DataFrame:
     cols += [id_or_zero(rec["locationId"]).alias("locationId"), id_or_zero(rec["pid"]).alias("pid"),
              rec["datetime"].alias("datetime"), rec["statisticsData"].alias("statisticsData"),
              rec["statisticsData"].isNotNull().alias("is_province")]
-    return parsed.select("topic", "partition", "offset", "timestamp", *cols, reason.alias("reason"))
+    return compute_once(parsed.select("topic", "partition", "offset", "timestamp", *cols, reason.alias("reason")))
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
@@ -71,14 +71,15 @@ def distinct_messages(df: DataFrame) -> DataFrame:
 
 def decode_reports(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
     """Decoded reports (undecodable messages dropped; see :func:`report_rejects`)."""
-    c = classify_reports(envelope).where(F.col("reason").isNull()).drop("reason")
-    return distinct_messages(c) if dedupe else c
+    c = classify_reports(envelope)
+    c = distinct_messages(c) if dedupe else c
+    return c.where(F.col("reason").isNull()).drop("reason")
 
 
 def report_rejects(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
-    c = classify_reports(envelope).where(F.col("reason").isNotNull())
+    c = classify_reports(envelope)
     c = distinct_messages(c) if dedupe else c
-    return c.select("partition", "offset", "reason", "timestamp")
+    return c.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "timestamp")
 
 
 def history_days_count(sd: Column) -> Column:

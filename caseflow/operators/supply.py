@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.functions.dates import local_date
-from caseflow.functions.json import (object_from_array, parse_object_array, utf8_text, variant_integer,
+from caseflow.functions.json import (compute_once, object_from_array, parse_object_array, utf8_text, variant_integer,
                                      variant_string, variant_type)
 
 # Kinds of movement, as they appear in the "from" member, with ledger column and sign:
@@ -57,10 +57,10 @@ def classify_supply(envelope: DataFrame) -> DataFrame:
                .when(~known, "unknown_kind")
                .when(count.isNull() | (variant_type(count) == "VOID"), "missing_count")
                .when(quantity.isNull(), "bad_count"))
-    return parsed.select(
+    return compute_once(parsed.select(
         "topic", "partition", "offset", "timestamp",
         name.alias("name"), kind.alias("kind"), quantity.alias("quantity"), reason.alias("reason"),
-    )
+    ))
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
@@ -71,15 +71,15 @@ def distinct_messages(df: DataFrame) -> DataFrame:
 def decode_supply(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid movements: partition, offset, timestamp, name, kind, quantity."""
     c = classify_supply(envelope)
-    valid = c.where(F.col("reason").isNull()).drop("reason")
-    return distinct_messages(valid) if dedupe else valid
+    c = distinct_messages(c) if dedupe else c
+    return c.where(F.col("reason").isNull()).drop("reason")
 
 
 def supply_rejects(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
     """Invalid movements with the first failing reason."""
-    c = classify_supply(envelope).where(F.col("reason").isNotNull())
+    c = classify_supply(envelope)
     c = distinct_messages(c) if dedupe else c
-    return c.select("partition", "offset", "reason", "timestamp")
+    return c.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "timestamp")
 
 
 def signed_movements(moves: DataFrame) -> DataFrame:

@@ -405,6 +405,125 @@ SELECT topic, "partition", "offset", CAST(count(*) AS BIGINT) AS copies,
 FROM messages GROUP BY topic, "partition", "offset" HAVING count(*) >= 2"""
 
 
+# Landed feed pages: the embedded province array and its rows.
+FEED_CTE = rf"""
+page_cut AS (
+  SELECT page_id, url, html, fetched_at,
+         strftime(timezone('UTC', fetched_at) + INTERVAL 8 HOUR, '%Y-%m-%d') AS datetime,
+         coalesce(regexp_matches(html, '(?is)<script[^>]*\sid\s*=\s*"getAreaStat"[^>]*>.*?</script\s*>'), false)
+           AS has_script,
+         regexp_extract(html, '(?is)<script[^>]*\sid\s*=\s*"getAreaStat"[^>]*>(.*?)</script\s*>', 1) AS body
+  FROM feed_pages
+), page_payloads AS (
+  SELECT *, coalesce(regexp_extract(body, '(?s)\[.*\]', 0), '') AS payload FROM page_cut
+), parsed_pages AS (
+  SELECT *, coalesce(json_type(CASE WHEN json_valid(payload) THEN payload END) = 'ARRAY', false) AS parses
+  FROM page_payloads
+), province_elements AS (
+  SELECT page_id, fetched_at, datetime, position,
+         json_extract(payload, '$[' || position || ']') AS el
+  FROM (SELECT *, unnest(range(CAST(json_array_length(payload) AS BIGINT))) AS position FROM parsed_pages WHERE parses)
+), feed_provinces AS (
+  SELECT page_id, fetched_at, CAST(position AS INTEGER) AS position, datetime,
+         {_str('el', 'provinceName')} AS provinceName, {_str('el', 'provinceShortName')} AS provinceShortName,
+         {_id_null('el', 'locationId')} AS locationId,
+         {', '.join(f"{_counter('el', c)} AS {c}" for c in COUNTERS)},
+         {_json_member_text('el', 'statisticsData')} AS statisticsData,
+         CAST(CASE WHEN json_type(el, '$.cities') = 'ARRAY' THEN json_array_length(el, '$.cities') ELSE 0 END
+              AS INTEGER) AS n_cities,
+         el
+  FROM province_elements WHERE json_type(el) = 'OBJECT'
+), city_elements AS (
+  SELECT page_id, fetched_at, position AS province_position, datetime, provinceShortName, locationId AS pid,
+         city_position, json_extract(el, '$.cities[' || city_position || ']') AS c
+  FROM (SELECT *, unnest(range(CAST(n_cities AS BIGINT))) AS city_position FROM feed_provinces)
+), feed_cities AS (
+  SELECT page_id, fetched_at, province_position, CAST(city_position AS INTEGER) AS city_position, datetime,
+         provinceShortName, pid, {_str('c', 'cityName')} AS cityName, {_id_null('c', 'locationId')} AS locationId,
+         {', '.join(f"{_counter('c', k)} AS {k}" for k in COUNTERS)}
+  FROM city_elements WHERE json_type(c) = 'OBJECT'
+), usable_responses AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT page_id, url, fetched_at, doc,
+           row_number() OVER (PARTITION BY page_id, url ORDER BY fetched_at DESC) AS rn
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM history_responses WHERE status = 200)
+    WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.data') = 'ARRAY') WHERE rn = 1
+), with_history AS (
+  SELECT p.*, CAST(json_array_length(r.doc, '$.data') AS INTEGER) AS history_days,
+         CAST(list_max([try_cast(x AS BIGINT) FOR x IN json_extract_string(r.doc, '$.data[*].dateId')]) AS VARCHAR)
+           AS last_dateId,
+         r.doc AS response
+  FROM feed_provinces p JOIN usable_responses r ON p.page_id = r.page_id AND p.statisticsData = r.url
+)"""
+
+_F = _with(FEED_CTE)
+
+FEED_PAYLOADS_SQL = _F + "\nSELECT page_id, datetime, payload, parses FROM parsed_pages"
+
+FEED_REJECTS_SQL = _F + """
+SELECT page_id, fetched_at,
+       CASE WHEN html IS NULL THEN 'no_html' WHEN NOT has_script THEN 'no_script' ELSE 'unparsable' END AS reason
+FROM parsed_pages WHERE url = 'https://feed.outbreak-board.test/area/live' AND NOT parses"""
+
+FEED_PROVINCES_SQL = _F + f"""
+SELECT page_id, position, datetime, provinceName, provinceShortName, locationId, {', '.join(COUNTERS)},
+       statisticsData, n_cities
+FROM feed_provinces"""
+
+FEED_CITIES_SQL = _F + f"""
+SELECT page_id, province_position, city_position, datetime, provinceShortName, pid, cityName, locationId,
+       {', '.join(COUNTERS)}
+FROM feed_cities"""
+
+SUCCESSFUL_RESPONSES_SQL = """
+SELECT page_id, url, coalesce(body, '') AS body, fetched_at FROM history_responses WHERE status = 200"""
+
+PROVINCES_WITH_HISTORY_SQL = _F + f"""
+SELECT page_id, position, datetime, locationId, provinceShortName, {', '.join(COUNTERS)}, history_days, last_dateId
+FROM with_history"""
+
+HISTORY_FAILURES_SQL = _F + """
+, seen AS (SELECT page_id, url, count(*) AS n, count(*) FILTER (WHERE status = 200) AS n200
+           FROM history_responses GROUP BY ALL)
+SELECT p.page_id, p.position, p.locationId, p.statisticsData AS url,
+       CASE WHEN s.n IS NULL THEN 'no_response' WHEN s.n200 = 0 THEN 'error_status' ELSE 'no_data' END AS reason
+FROM feed_provinces p LEFT JOIN seen s ON p.page_id = s.page_id AND p.statisticsData = s.url
+WHERE NOT EXISTS (SELECT 1 FROM with_history w WHERE w.page_id = p.page_id AND w.position = p.position)"""
+
+SNAPSHOT_FROM_PAGES_SQL = _F + f"""
+SELECT datetime, locationId, provinceShortName, {', '.join(COUNTERS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY datetime, locationId ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM with_history) WHERE rn = 1"""
+
+TREND_FROM_PAGES_SQL = _F + f"""
+, page_days AS (
+  SELECT page_id, fetched_at, locationId, unnest(json_extract(response, '$.data[*]')) AS day FROM with_history
+), typed_days AS (
+  SELECT page_id, fetched_at, locationId, {_json_member_text('day', 'dateId')} AS dateId,
+         {', '.join(f"{_counter('day', v)} AS {v}" for v in DAY_VALUES)}
+  FROM page_days WHERE json_type(day) = 'OBJECT'
+), kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY locationId, dateId
+                                              ORDER BY fetched_at DESC, page_id DESC) AS rn FROM typed_days)
+  WHERE rn = 1)
+SELECT dateId, CAST(sum(confirmedIncr) AS BIGINT) AS confirmedIncr, CAST(sum(confirmedCount) AS BIGINT) AS confirmedCount,
+       CAST(sum(suspectedCountIncr) AS BIGINT) AS suspectedCountIncr,
+       CAST(sum(suspectedCount) AS BIGINT) AS suspectedCount,
+       CAST(sum(curedCount) AS BIGINT) AS curedCount, CAST(sum(deadCount) AS BIGINT) AS deadCount
+FROM kept GROUP BY dateId"""
+
+CRAWL_MESSAGES_SQL = _F + f"""
+SELECT page_id, 'city' AS kind, province_position, city_position, pid AS msg_key,
+       CAST(((pid % 3) + 3) % 3 AS INTEGER) AS "partition", datetime, CAST(NULL AS VARCHAR) AS provinceName,
+       provinceShortName, cityName, locationId, pid, {', '.join(COUNTERS)}, CAST(NULL AS INTEGER) AS history_days
+FROM feed_cities
+UNION ALL
+SELECT page_id, 'province', position, CAST(NULL AS INTEGER), locationId, CAST(((locationId % 3) + 3) % 3 AS INTEGER),
+       datetime, provinceName, provinceShortName, CAST(NULL AS VARCHAR), locationId, CAST(NULL AS INTEGER),
+       {', '.join(COUNTERS)}, history_days
+FROM with_history"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
@@ -453,4 +572,14 @@ def all_reference_sql() -> dict[str, str]:
         "unconsumed_supply_messages": UNCONSUMED_SUPPLY_SQL,
         "message_partition_routes": PARTITION_ROUTES_SQL,
         "relanded_duplicate_messages": RELANDED_SQL,
+        "feed_page_payloads": FEED_PAYLOADS_SQL,
+        "feed_page_rejects": FEED_REJECTS_SQL,
+        "feed_province_rows": FEED_PROVINCES_SQL,
+        "feed_city_rows": FEED_CITIES_SQL,
+        "successful_history_responses": SUCCESSFUL_RESPONSES_SQL,
+        "provinces_with_history": PROVINCES_WITH_HISTORY_SQL,
+        "history_fetch_failures": HISTORY_FAILURES_SQL,
+        "province_snapshot_from_pages": SNAPSHOT_FROM_PAGES_SQL,
+        "national_trend_from_pages": TREND_FROM_PAGES_SQL,
+        "crawl_feed_to_report_messages": CRAWL_MESSAGES_SQL,
     }

@@ -33,13 +33,30 @@ _DAY = T.StructType([T.StructField(n, _STR) for n in ["dateId", *DAY_VALUES]])
 
 
 def _array_member(text: Column, element: T.DataType) -> Column:
-    """Parse text that must be exactly one JSON array (strict: no trailing text)."""
-    wrapped = F.from_json(
+    """Parse text that must be exactly one JSON array (strict: no trailing text).
+
+    The parse appears twice in the expression; use :func:`with_array` to run it once.
+    """
+    wrapped = _wrapped_array(text, element)
+    return F.when(F.ltrim(text).startswith("[") & wrapped["_corrupt_record"].isNull(), wrapped["v"])
+
+
+def _wrapped_array(text: Column, element: T.DataType) -> Column:
+    return F.from_json(
         F.concat(F.lit('{"v":'), text, F.lit("}")),
         T.StructType([T.StructField("v", T.ArrayType(element)), T.StructField("_corrupt_record", _STR)]),
         {"columnNameOfCorruptRecord": "_corrupt_record"},
     )
-    return F.when(F.ltrim(text).startswith("[") & wrapped["_corrupt_record"].isNull(), wrapped["v"])
+
+
+def with_array(df: DataFrame, text: str, element: T.DataType, out: str) -> DataFrame:
+    """Add column ``out``: the JSON array held by column ``text`` (null unless exactly one array).
+
+    The text is parsed once per row.
+    """
+    staged = compute_once(df.withColumn("_w", _wrapped_array(F.col(text), element)))
+    ok = F.coalesce(F.ltrim(F.col(text)).startswith("["), F.lit(False)) & F.col("_w._corrupt_record").isNull()
+    return staged.withColumn(out, F.when(ok, F.col("_w.v"))).drop("_w")
 
 
 def classify_reports(envelope: DataFrame) -> DataFrame:
@@ -82,13 +99,10 @@ def report_rejects(envelope: DataFrame, dedupe: bool = True) -> DataFrame:
     return c.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "timestamp")
 
 
-def history_days_count(sd: Column) -> Column:
-    """Element count when the history text is one JSON array, else null."""
-    return F.size(_array_member(sd, _STR)).cast("int")
-
-
 def with_history_days(reports: DataFrame) -> DataFrame:
-    return reports.withColumn("history_days", F.when(F.col("is_province"), history_days_count(F.col("statisticsData"))))
+    """Add ``history_days``: element count when the history text is one JSON array, else null."""
+    staged = with_array(reports, "statisticsData", _STR, "_days")
+    return staged.withColumn("history_days", F.when(F.col("is_province"), F.size("_days").cast("int"))).drop("_days")
 
 
 def province_reports(reports: DataFrame) -> DataFrame:
@@ -106,9 +120,9 @@ def explode_history(provinces: DataFrame) -> DataFrame:
 
     Days take ``locationId`` and ``provinceShortName`` from their report.
     """
-    days = _array_member(F.col("statisticsData"), _DAY)
-    exploded = provinces.select("partition", "offset", "locationId", "provinceShortName",
-                                F.explode(days).alias("d"))
+    staged = with_array(provinces.select("partition", "offset", "locationId", "provinceShortName", "statisticsData"),
+                        "statisticsData", _DAY, "_days")
+    exploded = staged.select("partition", "offset", "locationId", "provinceShortName", F.explode("_days").alias("d"))
     return exploded.select("partition", "offset", "locationId", "provinceShortName",
                            F.col("d.dateId").alias("dateId"),
                            *[counter(F.col("d")[v]).alias(v) for v in DAY_VALUES])

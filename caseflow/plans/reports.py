@@ -29,9 +29,17 @@ def _latest_days(spark, data_dir):
     return rp.latest_history(rp.explode_history(_provinces(spark, data_dir)))
 
 
+def _counted_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded reports with ``history_days``; the history text is counted, then dropped before the
+    de-duplication shuffle, which therefore moves only compact rows."""
+    classified = rp.with_history_days(rp.classify_reports(read_report_messages(spark, data_dir)))
+    compact = rp.distinct_messages(classified.drop("statisticsData"))
+    return compact.where(F.col("reason").isNull()).drop("reason")
+
+
 def decoded_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decodable report message, typed, with its kind and history length."""
-    return rp.with_history_days(_reports(spark, data_dir, True)).select(*DECODED_COLUMNS)
+    return _counted_reports(spark, data_dir).select(*DECODED_COLUMNS)
 
 
 def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +49,7 @@ def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded province reports with their history length."""
-    return rp.with_history_days(_provinces(spark, data_dir, True)).select(
+    return rp.province_reports(_counted_reports(spark, data_dir)).select(
         "partition", "offset", "datetime", "locationId", "provinceName", "provinceShortName",
         *rp.COUNTERS, "history_days")
 

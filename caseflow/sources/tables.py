@@ -45,9 +45,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    Landed topics are parsed row by row (JSON, HTML), which is CPU work; a few
+    large files can yield fewer splits than cores.  Large inputs already have
+    many splits and pass through unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one landed Parquet table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Batch read of one landed Parquet table, spread over the cluster's cores."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def read_report_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from caseflow.operators import offsets as off
 from caseflow.operators import reports as rp
 from caseflow.sources.keyed_table import KeyedTable
-from caseflow.sources.tables import OFFSETS
+from caseflow.sources.tables import OFFSETS, spread
 from caseflow.streaming.tables import merge_latest, semi_join, touched
 
 ALL_REPORTS = frozenset({"province", "city", "history", "summary", "trend", "imported", "ranking", "city_report"})
@@ -108,7 +108,7 @@ class ReportBatchWriter:
         return any(n in self.reports for n in names)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        classified = rp.classify_reports(batch).persist()
+        classified = rp.classify_reports(spread(batch)).persist()
         try:
             self._apply(classified, batch)
         finally:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from caseflow.operators import offsets as off
 from caseflow.operators import supply as sp
 from caseflow.sources.keyed_table import KeyedTable
-from caseflow.sources.tables import OFFSETS
+from caseflow.sources.tables import OFFSETS, spread
 from caseflow.streaming.tables import semi_join
 
 LEDGER_SCHEMA = T.StructType([T.StructField("name", T.StringType())] +
@@ -53,6 +53,7 @@ class AuditWriter:
         self.group = group
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         self.t.rejects.upsert(sp.supply_rejects(batch, dedupe=True))
         seen = off.next_offsets(batch, self.group)
         prior = semi_join(self.t.offsets.read(), seen.select(*off.OFFSET_KEYS), off.OFFSET_KEYS)

@@ -283,3 +283,19 @@ def province_freshness(provinces: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_timestamp"),
         F.count(F.lit(1)).alias("n_reports"),
     )
+
+
+def imported_share(snapshot: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per newest province report: imported confirmed cases and their share of the province's count.
+
+    ``share`` is null when the province reports no confirmed case.
+    """
+    imported = (totals.groupBy("datetime", F.col("pid").alias("locationId"))
+                      .agg(F.sum("confirmedCount").cast("bigint").alias("imported_confirmed")))
+    joined = snapshot.join(imported, ["datetime", "locationId"], "left")
+    imported_col = F.coalesce(F.col("imported_confirmed"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "datetime", "locationId", "provinceShortName", F.col("confirmedCount").alias("province_confirmed"),
+        imported_col.alias("imported_confirmed"),
+        F.when(F.col("confirmedCount") != 0, imported_col / F.col("confirmedCount")).alias("share"),
+    )

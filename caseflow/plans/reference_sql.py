@@ -196,6 +196,13 @@ SELECT p.datetime, p.locationId, p.provinceShortName, p.confirmedCount AS provin
        p.confirmedCount - coalesce(c.s, 0) AS difference
 FROM province_snapshot p LEFT JOIN per_province c ON p.datetime = c.datetime AND p.locationId = c.pid"""
 
+IMPORTED_SHARE_SQL = _RS + """
+, imported AS (SELECT datetime, pid, CAST(sum(confirmedCount) AS BIGINT) AS s FROM imported_totals GROUP BY ALL)
+SELECT p.datetime, p.locationId, p.provinceShortName, p.confirmedCount AS province_confirmed,
+       CAST(coalesce(i.s, 0) AS BIGINT) AS imported_confirmed,
+       CASE WHEN p.confirmedCount <> 0 THEN coalesce(i.s, 0) / p.confirmedCount END AS share
+FROM province_snapshot p LEFT JOIN imported i ON p.datetime = i.datetime AND p.locationId = i.pid"""
+
 COUNTER_IDENTITY_SQL = _RS + """
 SELECT datetime, locationId, provinceShortName, currentConfirmedCount, confirmedCount, curedCount, deadCount,
        currentConfirmedCount - (confirmedCount - curedCount - deadCount) AS gap
@@ -548,6 +555,7 @@ def all_reference_sql() -> dict[str, str]:
         "imported_ranking_stream": IMPORTED_RANKING_SQL,
         "province_totals_from_cities": PROVINCE_TOTALS_FROM_CITIES_SQL,
         "province_city_reconciliation": RECONCILIATION_SQL,
+        "imported_share_by_province": IMPORTED_SHARE_SQL,
         "counter_identity_violations": COUNTER_IDENTITY_SQL,
         "history_increment_breaks": INCREMENT_BREAKS_SQL,
         "same_day_revisions": SAME_DAY_REVISIONS_SQL,

@@ -175,3 +175,11 @@ def top_provinces_by_daily_increase(spark: SparkSession, data_dir: str, k: int =
 def province_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest crawl date, message and report count per province."""
     return rp.province_freshness(_provinces(spark, data_dir, True))
+
+
+def imported_share_by_province(spark: SparkSession, data_dir: str, marker: str = rp.IMPORTED_MARKER) -> DataFrame:
+    """Imported confirmed cases as a share of each province's newest confirmed count, per crawl date."""
+    reports = _reports(spark, data_dir, False)
+    snap = rp.province_snapshot(rp.province_reports(reports))
+    totals = rp.imported_totals(rp.imported_cities(rp.city_snapshot_all(rp.city_reports(reports)), marker))
+    return rp.imported_share(snap, totals)

@@ -24,6 +24,7 @@ JOBS = {
     "imported_ranking": reports.imported_ranking,
     "province_totals_from_cities": reports.province_totals_from_cities,
     "province_city_reconciliation": reports.province_city_reconciliation,
+    "imported_share_by_province": reports.imported_share_by_province,
     "counter_identity_violations": reports.counter_identity_violations,
     "history_increment_breaks": reports.history_increment_breaks,
     "same_day_revisions": reports.same_day_revisions,

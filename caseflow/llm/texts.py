@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -26,36 +27,54 @@ ID = np.dtype("<u4")
 
 
 class Remembered(dict):
-    """``compute(key)`` for every key, remembered for short keys up to ``limit`` of them."""
+    """``compute(key)`` for every key; short keys are remembered, the ``limit`` latest of them at least.
 
-    def __init__(self, compute: Callable, limit: int = 500_000):
+    A full memory becomes the old one, from which keys that are still in use move over.
+    """
+
+    def __init__(self, compute: Callable, limit: int = 600_000):
         super().__init__()
-        self._compute, self._limit = compute, limit
+        self._compute, self._limit, self._old = compute, limit, {}
 
     def __missing__(self, key):
-        value = self._compute(key)
+        value = self._old.get(key)
+        if value is None:
+            value = self._compute(key)
         if len(key) <= _LONGEST_KEPT:
             if len(self) >= self._limit:
+                self._old = self.copy()
                 self.clear()
             self[key] = value
         return value
 
 
 class TextEncoder:
-    """Ids of whole texts as little-endian 32-bit integers; a null text counts as empty."""
+    """Ids of whole texts as little-endian 32-bit integers; a null text counts as empty.
 
-    def __init__(self, encode: Callable[[str], list[int]]):
-        def packed(chunk: str) -> bytes:
-            return np.asarray(encode(chunk), ID).tobytes()
+    A new chunk is cut further where no pattern matches across either: around a single
+    line end between two words, and between a letter and the punctuation that ends the chunk.
+    """
 
-        self._first = packed
-        self._after_space = Remembered(lambda chunk: packed(" " + chunk))
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self._encode = encode
+        self._plain = Remembered(lambda chunk: self._parts("", chunk))
+        self._after_space = Remembered(lambda chunk: self._parts(" ", chunk))
+
+    def _parts(self, before: str, chunk: str) -> bytes:
+        own = self._after_space if before else self._plain
+        first, *rest = chunk.split("\n")
+        if rest and all(line and not line[0].isspace() and not line[-1].isspace() for line in (first, *rest)):
+            return own[first] + b"".join(self._plain["\n"] + self._plain[line] for line in rest)
+        word = chunk.rstrip(punctuation)
+        if word != chunk and word[-1:].isalpha() and len(word[-1].lower()) == 1:
+            return own[word] + self._plain[chunk[len(word):]]
+        return np.asarray(self._encode(before + chunk), ID).tobytes()
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
         first, *rest = _CUT.split(text)
-        return self._first(first) + b"".join(map(self._after_space.__getitem__, rest))
+        return self._plain[first] + b"".join(map(self._after_space.__getitem__, rest))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -62,14 +62,14 @@ def decode_values(control: bytes, data: bytes, n: int) -> np.ndarray:
 def encode_segment(doc_ids: list[int | None], documents: list[bytes]) -> bytes:
     """One segment from documents given as packed 32-bit ids."""
     ids = np.frombuffer(b"".join(documents), ID)
-    known, index, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(known), ID)
-    rank[order] = np.arange(len(known), dtype=ID)
-    control, data = encode_values(rank[index])
+    counts = np.bincount(ids)
+    by_rank = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)].astype(ID)
+    rank = np.zeros(len(counts), ID)
+    rank[by_rank] = np.arange(len(by_rank), dtype=ID)
+    control, data = encode_values(rank[ids])
     return b"".join((
-        _HEADER.pack(_MAGIC, len(documents), len(ids), len(known), len(control), len(data)),
-        known[order].astype(ID).tobytes(),
+        _HEADER.pack(_MAGIC, len(documents), len(ids), len(by_rank), len(control), len(data)),
+        by_rank.tobytes(),
         np.array([d or 0 for d in doc_ids], "<i8").tobytes(),
         bytes(d is not None for d in doc_ids),
         np.array([len(d) // 4 for d in documents], ID).tobytes(),

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.texts import map_arrow, stored
@@ -43,12 +43,12 @@ def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def largest_inner_products(table: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0,
+def largest_inner_products(table: DataFrame, is_query: str, k: int = 20, scale: float = 64.0,
                            key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` largest integer inner products of each query with every other row.
 
-    Components count as ``floor(scale * x)``.  ``is_query`` picks the queries by the key,
-    under the name ``id``.  Ties go to the smaller key.  Rows that ``usable_vectors`` leaves
+    Components count as ``floor(scale * x)``.  ``is_query`` is an SQL condition on the
+    key, named ``id``, that picks the queries.  Ties go to the smaller key.  Rows that ``usable_vectors`` leaves
     out take no part; a row never finds another with its own key.  An empty table gives no
     rows.  Scores from 2^53 upwards are rounded to double precision.  Returns
     ``query_id, rank, vec_id, score``.
@@ -57,7 +57,7 @@ def largest_inner_products(table: DataFrame, is_query: Column, k: int = 20, scal
     whole = F.transform("vector", lambda x: F.floor(x * F.lit(scale)).cast("double"))
     vectors = usable_vectors(table, key, vector).withColumn("vector", whole)
     norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    size = vectors.agg(F.max(norm).alias("longest"), F.count_if(is_query).alias("queries")).first()
+    size = vectors.agg(F.max(norm).alias("longest"), F.count_if(F.expr(is_query)).alias("queries")).first()
     if size["longest"] is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     longest = size["longest"]

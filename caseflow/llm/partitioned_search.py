@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.texts import map_arrow
@@ -108,11 +108,11 @@ def fit_router(sample: np.ndarray, parts: int, k: int, recall: float) -> tuple[R
     return router, int(np.searchsorted(shares, recall)) + 1
 
 
-def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, parts: int = PARTS, recall: float = RECALL,
+def nearest_neighbours(table: DataFrame, is_query: str, k: int = 20, parts: int = PARTS, recall: float = RECALL,
                        key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` rows with the largest inner products found for each query.
 
-    Every row is indexed.  ``is_query`` picks the queries by the key, under the name ``id``;
+    Every row is indexed.  ``is_query`` is an SQL condition on the key, named ``id``, that picks the queries;
     ``parts`` is a power of two.  Zero vectors and rows that ``usable_vectors`` leaves out
     take no part; a row never finds another with its own key; ties go to the smaller key.
     Tables of no more than ``parts * k`` rows are one part.  Returns ``query_id, rank, vec_id,

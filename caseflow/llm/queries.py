@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caseflow.llm.byte_pairs import encode_and_decode
 from caseflow.llm.exact_search import largest_inner_products
@@ -20,7 +19,7 @@ from caseflow.sources.tables import table_path
 
 SHARDS = 24
 #: Every twentieth vector is searched for.
-ASKED = F.expr("id % 20 = 0")
+ASKED = "id % 20 = 0"
 
 #: What ``exact_neighbours`` returns, by comparing every query with every row.
 EXACT_NEIGHBOURS_SQL = """

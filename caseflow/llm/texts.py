@@ -32,7 +32,7 @@ class Remembered(dict):
     A full memory becomes the old one, from which keys that are still in use move over.
     """
 
-    def __init__(self, compute: Callable, limit: int = 600_000):
+    def __init__(self, compute: Callable, limit: int = 900_000):
         super().__init__()
         self._compute, self._limit, self._old = compute, limit, {}
 

@@ -8,8 +8,8 @@ documents share a coordinate as often as their weighted Jaccard similarity.  So
 needed that the work per document hardly depends on the signature's length.
 
 Documents that agree in a band of coordinates share a bucket.  A bucket's members are not paired
-with one another but with a centre, exactly compared, and by the triangle inequality of the
-Jaccard distance only those that may still have a link elsewhere stay for a further centre.
+with one another but with a few centres, compared exactly, and only as long as they are
+not yet known to be of one class.
 """
 
 from __future__ import annotations
@@ -158,48 +158,46 @@ def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_arrow(with_both.select("centre", "doc", "one", "other"), compare, "centre long, doc long, similarity double")
 
 
-def linked_pairs(originals: DataFrame) -> DataFrame:
-    """Links that connect every two documents of a bucket whose similarity is high enough.
+def linked_documents(originals: DataFrame) -> DataFrame:
+    """``doc_id, class_id`` of the documents that are linked to another one.
 
-    In each round a bucket's next centres (one, then two, four ...) are compared with all its
-    members.  Let ``gap`` be the distance from a centre to the nearest member not linked to it.
-    A linked member closer than ``gap`` less the largest linked distance has no link to such
-    members, so it leaves the bucket with the centres; a bucket of linked members only is done.
+    In each round every bucket compares its next centres (one, then two, four ...) with all its
+    members of other classes, after which the centres have no more links to find there and
+    leave.  A bucket whose members are all of one class is done, which a large group of copies is
+    after a round or two.  Centres come from a bucket's smallest classes.
     """
     buckets = originals.select(F.col("doc_id").alias("doc"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
-    waiting = stored(buckets.join(shared.select("bucket"), "bucket"), "buckets")
-    links, centres, furthest = None, 1, 1 - SIMILARITY + 1e-9
+    waiting = stored(buckets.join(shared.select("bucket"), "bucket").withColumn("class", F.col("doc")), "buckets")
+    spark, centres = originals.sparkSession, 1
+    stars = spark.createDataFrame([], "doc_id long, class_id long")
     while waiting.head(1):
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("doc", F.lit(centres)), "doc")
-        chosen = (waiting.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres)
-                  .select("bucket", F.col("doc").alias("centre")))
-        asked = waiting.join(chosen, "bucket").where(F.col("doc") != F.col("centre"))
-        pair = [F.least("doc", "centre").alias("centre"), F.greatest("doc", "centre").alias("doc")]
-        compared = stored(similarities(asked.select(*pair).distinct(), originals), "compared")
-        found = compared.where(1 - F.col("similarity") <= furthest).select("centre", "doc")
-        links = found if links is None else links.unionByName(found)
-
-        both = compared.unionByName(compared.select(F.col("doc").alias("centre"), F.col("centre").alias("doc"), "similarity"))
-        seen = asked.join(both, ["centre", "doc"]).withColumn("distance", 1 - F.col("similarity"))
-        gaps = (seen.groupBy("bucket", "centre").agg(F.min(F.when(F.col("distance") > furthest, F.col("distance"))).alias("gap")))
-        settled = (F.col("distance") <= furthest) & (F.col("gap").isNull() | (F.col("distance") < F.col("gap") - furthest))
-        left = (seen.join(gaps, ["bucket", "centre"]).groupBy("bucket", "doc").agg(F.bool_or(settled).alias("settled"))
-                .where(~F.col("settled")).select("bucket", "doc")
-                .join(chosen.withColumnRenamed("centre", "doc"), ["bucket", "doc"], "left_anti"))
+        alike = F.count(F.lit(1)).over(Window.partitionBy("bucket", "class"))
+        order = Window.partitionBy("bucket").orderBy("alike", F.xxhash64("doc"), "doc")
+        chosen = stored(waiting.withColumn("alike", alike).withColumn("place", F.row_number().over(order))
+                        .where(F.col("place") <= centres)
+                        .select("bucket", F.col("doc").alias("centre"), F.col("class").alias("own")), "centres")
+        asked = waiting.join(chosen, "bucket").where(F.col("class") != F.col("own"))
+        pairs = asked.select(F.least("doc", "centre").alias("centre"), F.greatest("doc", "centre").alias("doc")).distinct()
+        links = similarities(pairs, originals).where(F.col("similarity") >= SIMILARITY)
+        stars = components(links.select(F.col("doc").alias("u"), F.col("centre").alias("v"))
+                           .unionByName(stars.select(F.col("doc_id").alias("u"), F.col("class_id").alias("v"))))
+        left = (waiting.drop("class").join(chosen.select("bucket", F.col("centre").alias("doc")), ["bucket", "doc"], "left_anti")
+                .join(stars.withColumnRenamed("doc_id", "doc"), "doc", "left")
+                .select("bucket", "doc", F.coalesce("class_id", "doc").alias("class")))
         left = stored(left, "buckets")
-        alone = left.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
-        waiting, centres = left.join(alone.select("bucket"), "bucket"), 2 * centres
-    return links
+        mixed_ones = left.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b")).where(F.col("a") != F.col("b"))
+        waiting, centres = left.join(mixed_ones.select("bucket"), "bucket"), 2 * centres
+    return stars
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``doc_id, class_id`` of all linked documents, the class being its smallest member.
+    """``doc_id, class_id`` of all linked documents ``u, v``, the class being its smallest member.
 
     Each pass hangs the larger neighbours of every document, then the smaller ones, on its
     smallest neighbour, until only stars are left.
     """
-    edges, before = stored(links.select(F.col("doc").alias("u"), F.col("centre").alias("v")).distinct(), "links"), None
+    edges, before = stored(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links"), None
     while True:
         ways = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = ways.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
@@ -230,9 +228,6 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     original = F.struct("members", "bands")
     originals = stored(known.groupBy("copy").agg(F.min_by(F.struct("doc_id", original.alias("own")), "doc_id").alias("row"))
                        .select("row.doc_id", "row.own.*"), "originals")
-    links = linked_pairs(originals)
+    linked = linked_documents(originals).withColumnRenamed("doc_id", "first")
     classes = rows.select("doc_id", "copy").join(firsts, "copy", "left")
-    if links is None:
-        return classes.select("doc_id", F.col("first").alias("class_id"))
-    linked = components(links).withColumnRenamed("doc_id", "first")
     return classes.join(linked, "first", "left").select("doc_id", F.coalesce("class_id", "first").alias("class_id"))

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.texts import map_arrow
-from caseflow.llm.vector_blocks import (matrix, ranked, search_blocks, store_blocks, top_scores, usable_vectors,
-                                        vector_sample)
+from caseflow.llm.vector_blocks import (matrix, ranked, search_blocks, store_full_blocks, top_scores,
+                                        usable_vectors, vector_sample)
 
 #: The graph and the classifier are fitted on at most so many rows, chosen by a hash of the id.
 SAMPLE = 8192
@@ -143,8 +143,7 @@ def nearest_neighbours(table: DataFrame, is_query: str, k: int = 20, parts: int
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(cells))], ["query_id", "vector", "cells"])
 
     placed = map_arrow(vectors, place, "cell int, id long, vector array<double>")
-    index = store_blocks(placed.select("cell", F.xxhash64("id").cast("double").alias("position"), "id", "vector"),
-                         "learned-parts")
+    index = store_full_blocks(placed, "learned-parts")
     queries = map_arrow(vectors.where(is_query), ask, "query_id long, vector array<double>, cells array<int>")
     wanted = (queries.select("query_id", "vector", F.explode("cells").alias("cell"))
               .join(index.select("cell", "block"), "cell").select("query_id", "vector", "block"))

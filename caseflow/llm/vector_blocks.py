@@ -75,6 +75,22 @@ def store_blocks(placed: DataFrame, name: str) -> DataFrame:
     return stored(map_arrow(dealt, cut, _BLOCKS), name)
 
 
+def store_full_blocks(placed: DataFrame, name: str) -> DataFrame:
+    """Store vectors given as ``cell, id, vector`` in as few blocks as each cell needs."""
+    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"block": [int(key[0]) << 40 | int(key[1])], "cell": [key[0]],
+                             "ids": [rows["id"].to_numpy(np.int64).tobytes()],
+                             "vectors": [np.stack(rows["vector"].to_numpy()).tobytes()]})
+
+    placed = stored(placed, "placed-vectors")
+    sizes = {row["cell"]: row["count"] for row in placed.groupBy("cell").count().collect()}  # a row for each part
+    blocks = F.lit(1)
+    for cell, size in sizes.items():
+        blocks = F.when(F.col("cell") == cell, F.lit(-(-size // BLOCK))).otherwise(blocks)
+    dealt = placed.withColumn("slice", F.pmod(F.xxhash64("id"), blocks))
+    return stored(dealt.groupBy("cell", "slice").applyInPandas(pack, "block long, cell int, ids binary, vectors binary"), name)
+
+
 _SCHEMA = pa.schema([("block", pa.int64()), ("cell", pa.int32()), ("inner", pa.float64()), ("outer", pa.float64()),
                      ("ids", pa.binary()), ("vectors", pa.binary())])
 

@@ -1,9 +1,9 @@
 """JSON decoding helpers built from ``from_json`` and friends.
 
 Spark's JSON reader accepts trailing text after a complete value, so validity is
-checked by wrapping the text: an object becomes the single element of an array
-(``[`` text ``]``) and an array becomes the value of an object member; any stray
-text then breaks the wrapper and the parse yields null.
+checked by wrapping the text: an object becomes the first of two elements of an array
+and an array becomes the first of two members of an object.  Text that closes the wrapper
+early hides the second one, and other stray text breaks the parse.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+STRICT = {"allowSingleQuotes": "false"}
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -22,13 +23,13 @@ def utf8_text(value: Column) -> Column:
 
 
 def parse_object_array(text: Column, schema: T.StructType) -> Column:
-    """First step of :func:`object_from_array`: the text wrapped in ``[...]`` and parsed."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    """First step of :func:`object_from_array`: the text and an end mark wrapped in ``[...]`` and parsed."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), T.ArrayType(schema), STRICT)
 
 
 def object_from_array(arr: Column) -> Column:
     """The single object of a wrapped parse; null unless the text was exactly one object."""
-    return F.when((F.size(arr) == 1) & arr.getItem(0).isNotNull(), arr.getItem(0))
+    return F.when((F.size(arr) == 2) & arr.getItem(0).isNotNull(), arr.getItem(0))
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
@@ -43,12 +44,14 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
 def is_array_text(text: Column) -> Column:
     """True when the text is one complete JSON array (nothing before or after)."""
     wrapped = F.from_json(
-        F.concat(F.lit('{"v":'), text, F.lit("}")),
-        T.StructType([T.StructField("v", T.StringType()), T.StructField("_corrupt_record", T.StringType())]),
-        {"columnNameOfCorruptRecord": "_corrupt_record"},
+        F.concat(F.lit('{"v":'), text, F.lit(',"_end":"1"}')),
+        T.StructType([T.StructField("v", T.StringType()), T.StructField("_end", T.StringType()),
+                      T.StructField("_corrupt_record", T.StringType())]),
+        {"columnNameOfCorruptRecord": "_corrupt_record", **STRICT},
     )
     return (F.coalesce(F.ltrim(text).startswith("["), F.lit(False))
-            & wrapped["_corrupt_record"].isNull() & wrapped["v"].isNotNull())
+            & wrapped["_corrupt_record"].isNull() & wrapped["v"].isNotNull()
+            & F.coalesce(wrapped["_end"] == "1", F.lit(False)))
 
 
 def array_elements(text: Column) -> Column:
@@ -56,11 +59,6 @@ def array_elements(text: Column) -> Column:
     return F.when(is_array_text(text), F.from_json(text, T.ArrayType(T.StringType())))
 
 
-def json_integer(text: Column, target: str = "bigint") -> Column:
-    """A JSON integer or a string holding one (read as text by ``from_json``)."""
-    return text.try_cast(target)
-
-
 def counter(text: Column) -> Column:
     """A 64-bit counter: absent, null or unreadable values give 0."""
     return F.coalesce(text.try_cast("bigint"), F.lit(0).cast("bigint"))

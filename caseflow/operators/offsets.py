@@ -1,8 +1,8 @@
 """Topic positions: what was consumed, what is left, gaps, lag and saved offsets.
 
 Offsets tables have one row per (topic, partition, groupid): tiny next to the
-topics, bounded by partition and group counts, so lookups broadcast them after
-a row-count check.  Everything over messages is a distributed aggregate.
+topics, so adaptive execution broadcasts them in lookups.  Everything over
+messages is a distributed aggregate.
 """
 
 from __future__ import annotations
@@ -12,16 +12,8 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.keys import decode_int_key, route
 from caseflow.operators.sequence import with_previous
-from caseflow.sources.keyed_table import merge_by_key
 
 OFFSET_KEYS = ["topic", "partition", "groupid"]
-BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def saved_offsets(offsets: DataFrame, group: str, topic: str) -> DataFrame:
@@ -32,7 +24,7 @@ def saved_offsets(offsets: DataFrame, group: str, topic: str) -> DataFrame:
 
 def resume_from_offsets(envelope: DataFrame, saved: DataFrame) -> DataFrame:
     """Messages at or after the saved offset of their partition; unsaved partitions whole."""
-    s = bounded_broadcast(saved.select("partition", F.col("offset").alias("_saved")))
+    s = saved.select("partition", F.col("offset").alias("_saved"))
     joined = envelope.join(s, "partition", "left")
     return joined.where(F.col("offset") >= F.coalesce(F.col("_saved"), F.lit(0))).drop("_saved")
 
@@ -53,12 +45,6 @@ def next_offsets(envelope: DataFrame, group: str) -> DataFrame:
                     .select("topic", "partition", F.lit(group).alias("groupid"), "offset"))
 
 
-def commit_offsets(offsets: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The offsets table after an upsert keyed by (topic, partition, groupid)."""
-    return merge_by_key(offsets.select("topic", "partition", "groupid", "offset"),
-                        new_rows.select("topic", "partition", "groupid", "offset"), OFFSET_KEYS)
-
-
 def end_offsets(envelope: DataFrame) -> DataFrame:
     return envelope.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
 
@@ -94,7 +80,7 @@ def offset_gaps(envelope: DataFrame) -> DataFrame:
 def partition_routes(envelope: DataFrame, n: int = 3) -> DataFrame:
     """Route of every message: its decoded key modulo ``n``, non-negative."""
     kv = decode_int_key(F.col("key"))
-    return envelope.select("partition", "offset", kv.alias("key_value"), route(kv, n).alias("route"))
+    return envelope.dropDuplicates(["topic", "partition", "offset"]).select("partition", "offset", kv.alias("key_value"), route(kv, n).alias("route"))
 
 
 def relanded_duplicates(envelope: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@
   cut into fixed-width buckets, ``lag`` runs inside each bucket, and the first
   row of a bucket takes the last row of the nearest earlier bucket.
 * :func:`global_rank` numbers rows in one total order without a single-task
-  window: a range-partitioned sort, per-partition row numbers and the prefix sums
-  of the (few) partition sizes.
+  window: ranges of the order are written to shared storage, and each range adds
+  its own row numbers to the sizes of the ranges before it.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.session import scratch_path
+
 BUCKET_WIDTH = 1 << 16
 
 
@@ -61,17 +63,19 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based position of each row in the total order ``order``.
 
-    ``order`` must be a total order (ties broken by the caller).
+    ``order`` must be a total order (ties broken by the caller).  The rows are written once,
+    dealt out by ranges of the order: sizes and positions then speak of the same ranges,
+    which a second run of the shuffle would cut elsewhere.
     """
     ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id())
-    local = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    # sizes come from the same windowed rows, so both sides read one shuffle of _pid
-    sizes = local.groupBy("_pid").agg(F.max("_rn").alias("_n"))
-    # one row per shuffle partition: bounded by the partition count, never by the data
-    starts = sizes.withColumn(
-        "_start",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_pid", "_start")
-    ranked = local.join(F.broadcast(starts), "_pid")
-    return ranked.withColumn(rank_col, (F.col("_start") + F.col("_rn")).cast("bigint")).drop("_pid", "_rn", "_start")
+    tagged = ranged.withColumn("_range", F.spark_partition_id())
+    path = scratch_path(df.sparkSession, "ranges")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # a row for each range
+    starts = (tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+                    .select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (tagged.withColumn("_place", place).join(starts, "_range")
+                  .withColumn(rank_col, (F.col("_start") + F.col("_place")).cast("bigint"))
+                  .drop("_range", "_place", "_start"))

@@ -43,14 +43,15 @@ class KeyedTable:
         self._fs = self._jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._Path = jvm.org.apache.hadoop.fs.Path
 
-    def _versions(self) -> list[int]:
+    def _versions(self, complete: bool = True) -> list[int]:
+        """Numbers of the complete versions, or of all that were ever begun."""
         if not self._fs.exists(self._jpath):
             return []
         found = []
         for status in self._fs.listStatus(self._jpath):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(_PREFIX) and name[1:].isdigit():
-                if self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
+                if not complete or self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
                     found.append(int(name[1:]))
         return sorted(found)
 
@@ -69,7 +70,7 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(self._version_path(v))
 
     def _write(self, df: DataFrame) -> int:
-        v = self.current_version() + 1
+        v = max(self._versions(complete=False), default=0) + 1  # past versions whose write was interrupted
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
           .write.mode("errorifexists").parquet(self._version_path(v))
         return v

@@ -1,4 +1,4 @@
-"""Message sinks: a topic folder of Parquet files, Kafka, or the console."""
+"""Message sinks: a topic folder of Parquet files, or Kafka."""
 
 from __future__ import annotations
 
@@ -17,8 +17,3 @@ def write_messages(envelope: DataFrame, target: str, kafka_options: dict | None
                 .options(**(kafka_options or {})).save()
         return
     envelope.write.mode("append").parquet(target)
-
-
-def show_untruncated(df: DataFrame, n: int = 1000) -> None:
-    """Print rows in full, as the console sink does for a stream."""
-    df.show(n, truncate=False)

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from caseflow.operators import offsets as off
 from caseflow.operators import reports as rp
 from caseflow.sources.keyed_table import KeyedTable
-from caseflow.sources.tables import OFFSETS, spread
+from caseflow.sources.tables import OFFSETS
 from caseflow.streaming.tables import merge_latest, semi_join, touched
 
 ALL_REPORTS = frozenset({"province", "city", "history", "summary", "trend", "imported", "ranking", "city_report"})
@@ -108,7 +108,7 @@ class ReportBatchWriter:
         return any(n in self.reports for n in names)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        classified = rp.classify_reports(spread(batch)).persist()
+        classified = rp.classify_reports(batch).persist()
         try:
             self._apply(classified, batch)
         finally:
@@ -165,7 +165,10 @@ class ReportBatchWriter:
                          "city_snapshot"):
                 print(f"-- {name}")
                 df = t.read(name)
-                (df.orderBy("rank") if name == "imported_ranking" else df).show(1000, truncate=False)
+                print(*df.columns, sep=" | ")
+                # fetched one partition at a time, so that a report of any length is printed in full
+                for row in (df.orderBy("rank") if name == "imported_ranking" else df).toLocalIterator():
+                    print(*row, sep=" | ")
 
 
 def start_report_job(spark: SparkSession, stream: DataFrame, tables: ReportTables, checkpoint: str,

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from caseflow.operators import html as h
 from caseflow.sources.tables import PAGES
 
-DEPOTS = """<html><head><title>Depots</title></head><body>
-<div class="page"> <h3 id="hq">Head office</h3> <x:logo src="/l.png"/>
-  <div id = "sites" class="panel" style="color: red;"> <ul>
-    <li id="first" class="open large"> <a href="/n"> <span class="label">North</span> </a> </li>
-    <li> <a href="/e"> <span class="label">East</span> </a> </li>
-    <li> <a href="/s"> <span zone="7" class="label">South</span> </a> </li>
-    <ul> <li>West</li> </ul>
-  </ul> </div>
-</div></body></html>"""
+HARBOUR = """<html lang="en"><body id="board">
+<main class="tides wide">
+<section class="berth" data-berth="4"><h2>Quay four</h2> <p class="note">Low <em>water</em> at six</p></section>
+<section class="berth shut"><h2>Quay five</h2> <p>Closed</p>
+<aside class="note">Ask the <b class="note">warden</b></aside></section>
+</main>
+<footer class="berth-plan">Plan</footer></body></html>"""
 
 ODD = """<!DOCTYPE html><HTML><Body>
 <!-- <li class="hot">not an element</li> -->
@@ -29,7 +27,7 @@ ODD = """<!DOCTYPE html><HTML><Body>
 @pytest.fixture(scope="module")
 def elements(spark):
     t = dt.datetime(2020, 5, 1)
-    pages = spark.createDataFrame([(1, "u1", DEPOTS, t), (2, "u2", ODD, t), (3, "u3", None, t)], PAGES)
+    pages = spark.createDataFrame([(1, "u1", HARBOUR, t), (2, "u2", ODD, t), (3, "u3", None, t)], PAGES)
     return h.page_elements(pages).cache()
 
 
@@ -39,9 +37,9 @@ def texts(df):
 
 def test_positions_and_tree(elements):
     rows = elements.where(F.col("page_id") == 1).orderBy("pos").collect()
-    assert [r.tag for r in rows] == ["html", "head", "title", "body", "div", "h3", "x:logo", "div", "ul", "li", "a",
-                                    "span", "li", "a", "span", "li", "a", "span", "ul", "li"]
-    assert rows[6].end_pos == 6 and rows[7].end_pos == 19 and rows[18].parent_pos == 8
+    assert [r.tag for r in rows] == ["html", "body", "main", "section", "h2", "p", "em", "section", "h2", "p", "aside",
+                                    "b", "footer"]
+    assert rows[2].end_pos == 11 and rows[7].parent_pos == 2 and rows[11].parent_pos == 10
     odd = elements.where(F.col("page_id") == 2).orderBy("pos").collect()
     assert [r.tag for r in odd] == ["html", "body", "div", "ul", "li", "li", "p", "p", "b", "script", "span", "br", "img"]
     assert odd[5].parent_pos == 4 and odd[7].parent_pos == 6 and odd[10].parent_pos == 8
@@ -49,24 +47,16 @@ def test_positions_and_tree(elements):
     assert elements.where(F.col("page_id") == 3).count() == 0
 
 
-def test_selections_on_the_depots_page(elements):
-    d = elements.where(F.col("page_id") == 1)
-    assert h.pick_element(h.elements_by_tag(d, "title"), "first").collect()[0].text == "Depots"
-    assert texts(h.elements_by_attribute(d, "id", "hq")) == ["Head office"]
-    assert h.pick_element(h.elements_by_class(d, "label"), "last").collect()[0].text == "South"
-    assert texts(h.elements_by_attribute(d, "zone")) == ["South"]
-    assert texts(h.elements_matching(d, h.is_tag("span"), h.has_attr("zone"), h.has_class("label"))) == ["South"]
-    panel = h.pick_element(h.elements_by_attribute(d, "class", "panel"), "first").collect()[0]
-    assert panel.attrs["id"] == "sites" and len(panel.attrs) == 3 and panel.text == "North East South West"
-    assert texts(h.elements_by_tag(d, "span")) == ["North", "East", "South"]
-    assert texts(h.elements_by_class(d, "open")) == ["North"]
-    assert texts(h.elements_by_attribute(d, "class", "label")) == ["North", "East", "South"]
-    panels = h.elements_by_class(d, "panel")
-    lists = h.child_elements(panels, h.elements_by_tag(d, "ul"))
-    assert texts(h.child_elements(lists, h.elements_by_tag(d, "li"))) == ["North", "East", "South"]
-    assert texts(h.descendant_elements(panels, h.elements_by_tag(d, "li"))) == ["North", "East", "South", "West"]
-    assert texts(h.child_elements(panels, d)) == ["North East South West"]
-    assert h.selection_text(h.elements_by_class(d, "label")).collect()[0].text == "North East South"
+def test_classes_are_whole_words_and_nested_matches_count_once(elements):
+    board = elements.where(F.col("page_id") == 1)
+    berths, notes = h.elements_by_class(board, "berth"), h.elements_by_class(board, "note")
+    assert texts(berths) == ["Quay four Low water at six", "Quay five Closed Ask the warden"]
+    assert texts(h.descendant_elements(board.where("tag IN ('main', 'section', 'aside')"), notes)) == [
+        "Low water at six", "Ask the warden", "warden"]
+    assert texts(h.child_elements(h.elements_by_class(board, "shut"), notes)) == ["Ask the warden"]
+    assert texts(h.elements_matching(board, h.is_tag("p"), h.has_class("note"))) == ["Low water at six"]
+    assert h.pick_element(notes, "last").collect()[0].text == "warden"
+    assert h.selection_text(h.elements_by_tag(board, "h2")).collect()[0].text == "Quay four Quay five"
 
 
 def test_selections_on_malformed_markup(elements):

@@ -1,10 +1,13 @@
 """Order operators, keys and keyed tables against brute-force versions."""
 
+import os
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from caseflow.functions.json import is_array_text, parse_object
 from caseflow.functions.keys import decode_int_key, encode_int_key, route
 from caseflow.operators.sequence import global_rank, latest_by_key, with_previous
 from caseflow.sources.keyed_table import KeyedTable
@@ -58,3 +61,26 @@ def test_keyed_table_upserts_are_idempotent(spark, workdir):
     t.upsert(batch)
     t.upsert(batch)
     assert sorted(tuple(r) for r in t.read().collect()) == [("a", 1), ("b", 5), ("c", 3)]
+
+
+def test_rank_covers_every_row_of_wide_rows(spark):
+    df = spark.range(60_000).select(F.col("id").alias("n"), F.repeat(F.md5(F.col("id").cast("string")), 8).alias("body"))
+    ranked = global_rank(df, [F.xxhash64("n").asc(), F.col("n").asc()])
+    assert ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()[:] == (60_000, 1, 60_000)
+
+
+def test_interrupted_table_write_does_not_block_the_next(spark, workdir):
+    table = KeyedTable(spark, f"{workdir}/t", ["k"], T.StructType([T.StructField("k", T.IntegerType())]))
+    table.upsert(spark.createDataFrame([(1,)], table.schema))
+    os.makedirs(f"{workdir}/t/v000002")  # begun, never finished
+    table.upsert(spark.createDataFrame([(2,)], table.schema))
+    assert sorted(r.k for r in table.read().collect()) == [1, 2]
+
+
+def test_only_whole_strict_json_objects_parse(spark):
+    schema = T.StructType([T.StructField("a", T.IntegerType())])
+    texts = ['{"a":1}', '{"a":1}] trailing', "{'a':1}", '{"a":1},{"a":2}', "", '{"a":1} x']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.i for r in df.where(parse_object(F.col("t"), schema).isNotNull()).collect()] == [0]
+    arrays = spark.createDataFrame([(0, "[1]"), (1, "[1]}catch(e){z=[]"), (2, "['x']")], "i int, t string")
+    assert [r.i for r in arrays.where(is_array_text(F.col("t"))).collect()] == [0]

@@ -122,8 +122,8 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, evidence: Data
     nothing = F.array(*[F.lit(0.0)] * count)
     fused = F.zip_with(F.zip_with("text_logs", F.coalesce(declared, nothing), lambda a, b: a + b),
                        F.coalesce("prior", overall), lambda a, b: a + F.log(b))
-    best = F.array_max("fused")
+    best, judged = F.array_max("fused"), F.col("text_logs").isNotNull()
     names = F.array(*map(F.lit, languages))
     return (rows.join(hosts, "host", "left").withColumn("fused", chances(fused))
-            .select("doc_id", F.coalesce(F.element_at(names, F.array_position("fused", best).cast("int")),
-                                         F.lit(UNKNOWN)).alias("language"), F.coalesce(best, F.lit(0.0)).alias("chance")))
+            .select("doc_id", F.when(judged, F.element_at(names, F.array_position("fused", best).cast("int")))
+                    .otherwise(UNKNOWN).alias("language"), F.when(judged, best).otherwise(0.0).alias("chance")))

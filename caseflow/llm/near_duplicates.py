@@ -32,6 +32,7 @@ _COORDINATES = BANDS * ROWS
 _DARTS = _COORDINATES * (np.log(_COORDINATES) + 2)
 _POISSON = np.cumsum([np.exp(-1) / np.prod(np.arange(1, n + 1), dtype=float) for n in range(16)])
 _AT_ONCE = 100_000  # shingles
+_REACH = 5  # links that are followed between rounds
 _ODD = np.random.default_rng(5).integers(1 << 62, size=max(WORDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -142,7 +143,9 @@ def sketches(documents: DataFrame) -> DataFrame:
 
 
 def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the exact ``similarity`` to pairs ``centre, doc``; ``sets`` has ``doc_id`` and ``members``."""
+    """Add the exact ``similarity`` to pairs ``centre, doc`` and their classes; ``sets`` has ``doc_id`` and ``members``."""
+    kept = pairs.columns
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = []
@@ -150,45 +153,61 @@ def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 a, b = np.frombuffer(one.as_py(), "<u4"), np.frombuffer(other.as_py(), "<u4")
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 values.append(common / (len(a) + len(b) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("centre"), batch.column("doc"), pa.array(values, pa.float64())],
-                                             ["centre", "doc", "similarity"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(values, pa.float64())],
+                                             [*kept, "similarity"])
 
     with_one = pairs.join(sets.select(F.col("doc_id").alias("doc"), F.col("members").alias("one")), "doc")
     with_both = with_one.join(sets.select(F.col("doc_id").alias("centre"), F.col("members").alias("other")), "centre")
-    return map_arrow(with_both.select("centre", "doc", "one", "other"), compare, "centre long, doc long, similarity double")
+    return map_arrow(with_both.select(*kept, "one", "other"), compare,
+                     ", ".join(f"{name} long" for name in kept) + ", similarity double")
+
+
+def undecided(members: DataFrame) -> DataFrame:
+    """Members ``bucket, doc, class`` of buckets with several classes, and how common their class is."""
+    several = (members.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b"))
+               .where(F.col("a") != F.col("b")).select("bucket"))
+    common = members.groupBy("class").agg(F.count(F.lit(1)).alias("peers"))
+    return stored(members.join(several, "bucket").join(common, "class").select("bucket", "doc", "class", "peers"), "buckets")
+
+
+def merged_classes(links: DataFrame) -> DataFrame:
+    """``class, merged``: the smallest class within ``_REACH`` links ``u, v`` of each linked class."""
+    ways = stored(links.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")),
+                                                 F.struct("u", F.col("u").alias("v")))).alias("way")).select("way.*").distinct(), "ways")
+    least = ways.groupBy("u").agg(F.min("v").alias("least"))
+    for _ in range(_REACH - 1):
+        least = ways.join(least.withColumnRenamed("u", "v"), "v").groupBy("u").agg(F.min("least").alias("least"))
+    return least.select(F.col("u").alias("class"), F.col("least").alias("merged"))
 
 
 def linked_documents(originals: DataFrame) -> DataFrame:
     """``doc_id, class_id`` of the documents that are linked to another one.
 
-    In each round every bucket compares its next centres (one, then two, four ...) with all its
+    In each round every bucket compares its next centres (4, then 32, 256 ...) with all its
     members of other classes, after which the centres have no more links to find there and
     leave.  A bucket whose members are all of one class is done, which a large group of copies is
-    after a round or two.  Centres come from a bucket's smallest classes.
+    after a round or two.  Centres come from the rarest classes.  Between rounds classes are
+    only merged as far as a few steps reach; all links together give the final ones.
     """
-    buckets = originals.select(F.col("doc_id").alias("doc"), F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
-    waiting = stored(buckets.join(shared.select("bucket"), "bucket").withColumn("class", F.col("doc")), "buckets")
-    spark, centres = originals.sparkSession, 1
-    stars = spark.createDataFrame([], "doc_id long, class_id long")
+    members = originals.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("doc"), F.col("doc_id").alias("class"))
+    waiting, centres = undecided(members), 4
+    links = originals.sparkSession.createDataFrame([], "u long, v long")
     while waiting.head(1):
-        alike = F.count(F.lit(1)).over(Window.partitionBy("bucket", "class"))
-        order = Window.partitionBy("bucket").orderBy("alike", F.xxhash64("doc"), "doc")
-        chosen = stored(waiting.withColumn("alike", alike).withColumn("place", F.row_number().over(order))
-                        .where(F.col("place") <= centres)
+        order = Window.partitionBy("bucket").orderBy("peers", F.xxhash64("doc"), "doc")
+        chosen = stored(waiting.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres)
                         .select("bucket", F.col("doc").alias("centre"), F.col("class").alias("own")), "centres")
         asked = waiting.join(chosen, "bucket").where(F.col("class") != F.col("own"))
-        pairs = asked.select(F.least("doc", "centre").alias("centre"), F.greatest("doc", "centre").alias("doc")).distinct()
-        links = similarities(pairs, originals).where(F.col("similarity") >= SIMILARITY)
-        stars = components(links.select(F.col("doc").alias("u"), F.col("centre").alias("v"))
-                           .unionByName(stars.select(F.col("doc_id").alias("u"), F.col("class_id").alias("v"))))
-        left = (waiting.drop("class").join(chosen.select("bucket", F.col("centre").alias("doc")), ["bucket", "doc"], "left_anti")
-                .join(stars.withColumnRenamed("doc_id", "doc"), "doc", "left")
-                .select("bucket", "doc", F.coalesce("class_id", "doc").alias("class")))
-        left = stored(left, "buckets")
-        mixed_ones = left.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b")).where(F.col("a") != F.col("b"))
-        waiting, centres = left.join(mixed_ones.select("bucket"), "bucket"), 2 * centres
-    return stars
+        ends = F.array_sort(F.array(F.struct("doc", "class"), F.struct(F.col("centre").alias("doc"), F.col("own").alias("class"))))
+        pairs = (asked.select(ends.alias("ends")).distinct()
+                 .select(F.col("ends")[0]["doc"].alias("centre"), F.col("ends")[0]["class"].alias("centre_class"),
+                         F.col("ends")[1]["doc"].alias("doc"), F.col("ends")[1]["class"].alias("doc_class")))
+        found = stored(similarities(pairs, originals).where(F.col("similarity") >= SIMILARITY), "found")
+        links = links.unionByName(found.select(F.col("doc").alias("u"), F.col("centre").alias("v")))
+        merged = merged_classes(found.select(F.col("doc_class").alias("u"), F.col("centre_class").alias("v")))
+        left = (waiting.join(chosen.select("bucket", F.col("centre").alias("doc")), ["bucket", "doc"], "left_anti")
+                .join(merged, "class", "left").select("bucket", "doc", F.coalesce("merged", "class").alias("class")))
+        waiting, centres = undecided(stored(left, "members")), 8 * centres
+    return components(links)
 
 
 def components(links: DataFrame) -> DataFrame:

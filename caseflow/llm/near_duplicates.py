@@ -8,8 +8,9 @@ documents share a coordinate as often as their weighted Jaccard similarity.  So
 needed that the work per document hardly depends on the signature's length.
 
 Documents that agree in a band of coordinates share a bucket.  A bucket's members are not paired
-with one another but with a few centres, compared exactly, and only as long as they are
-not yet known to be of one class.
+with one another: blocks of them meet a few centres at a time, and only as long as they are not
+yet known to be of one class.  Short parity sketches bound how far two sets differ, so only pairs
+that can reach the similarity become rows, to be compared exactly.
 """
 
 from __future__ import annotations
@@ -33,6 +34,12 @@ _DARTS = _COORDINATES * (np.log(_COORDINATES) + 2)
 _POISSON = np.cumsum([np.exp(-1) / np.prod(np.arange(1, n + 1), dtype=float) for n in range(16)])
 _AT_ONCE = 100_000  # shingles
 _REACH = 5  # links that are followed between rounds
+_PARITIES = 1024  # bits of a sketch
+_BLOCK = 1024  # members of a bucket that meet its centres in one place, on average
+#: Centres a bucket has in its first round, its second and each later one.  Spark finds the first rows
+#: of a group before it shuffles them up to the last of these numbers.
+_CENTRES = (4, 64, 1000)
+_AT_ONCE_COMPARED = 1 << 15  # sketches
 _ODD = np.random.default_rng(5).integers(1 << 62, size=max(WORDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -69,6 +76,12 @@ def packed_members(hashes: np.ndarray, weights: np.ndarray) -> bytes:
     return np.unique((hashes >> np.uint64(32)).astype("<u4")).tobytes()
 
 
+def parities(members: bytes) -> bytes:
+    """For each of ``_PARITIES`` classes of hashes, whether the set has an odd number of them."""
+    counts = np.bincount(np.frombuffer(members, "<u4") % _PARITIES, minlength=_PARITIES)
+    return np.packbits(counts & 1).tobytes()
+
+
 def signatures(sets: list[tuple[np.ndarray, np.ndarray]], darts: float = _DARTS) -> np.ndarray:
     """A row of ``_COORDINATES`` values for each non-empty weighted set of hashes."""
     sizes = np.array([len(hashes) for hashes, _ in sets])
@@ -113,15 +126,16 @@ def bands(signature: np.ndarray) -> np.ndarray:
 
 
 def sketches(documents: DataFrame) -> DataFrame:
-    """Per document a hash of its text, its set and its bands, stored; a blank text has no bands."""
+    """Per document a hash of its text, its set, that set's sketch and its bands, stored; a blank text has no bands."""
     def described(ids: list, copies: list[bytes], sets: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         filled = [s for s in sets if len(s[0])]
         found = iter(bands(signatures(filled)) if filled else ())
+        members = [packed_members(*s) for s in sets]
         return pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(copies, pa.binary()),
-             pa.array([packed_members(*s) for s in sets], pa.binary()),
+             pa.array(members, pa.binary()), pa.array([parities(m) for m in members], pa.binary()),
              pa.array([next(found) if len(s[0]) else [] for s in sets], pa.list_(pa.int64()))],
-            ["doc_id", "copy", "members", "bands"])
+            ["doc_id", "copy", "members", "parities", "bands"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles()
@@ -139,7 +153,7 @@ def sketches(documents: DataFrame) -> DataFrame:
         yield described(ids, copies, sets)
 
     return stored(map_arrow(documents.select(F.col("doc_id").cast("long"), "text"), run,
-                            "doc_id long, copy binary, members binary, bands array<long>"), "sketches")
+                            "doc_id long, copy binary, members binary, parities binary, bands array<long>"), "sketches")
 
 
 def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -163,11 +177,65 @@ def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def undecided(members: DataFrame) -> DataFrame:
-    """Members ``bucket, doc, class`` of buckets with several classes, and how common their class is."""
-    several = (members.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b"))
-               .where(F.col("a") != F.col("b")).select("bucket"))
+    """Members ``bucket, doc, class`` of buckets with several classes, the bucket's size and how common the class is."""
+    several = (members.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b"), F.count(F.lit(1)).alias("size"))
+               .where(F.col("a") != F.col("b")).select("bucket", "size"))
     common = members.groupBy("class").agg(F.count(F.lit(1)).alias("peers"))
-    return stored(members.join(several, "bucket").join(common, "class").select("bucket", "doc", "class", "peers"), "buckets")
+    return stored(members.join(several, "bucket").join(common, "class").select("bucket", "doc", "class", "size", "peers"), "buckets")
+
+
+def _near(batches: Iterator[pa.RecordBatch], likeliest: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of members and centres that can be similar, from rows sorted by block with its centres first.
+
+    Sets differ in at least as many elements as their sketches in bits, and as their sizes.
+    With ``likeliest`` a member gets only the centre from which it seems to differ least.
+    """
+    block, centres = None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        bucket, part, asked, doc, own, size = (
+            batch.column(name).to_numpy(zero_copy_only=False) for name in ("bucket", "block", "asked", "doc", "class", "length"))
+        bits = np.frombuffer(b"".join(batch.column("parities").to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+        cuts = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(part) != 0) | np.diff(asked)) + 1
+        found = []
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if block != (bucket[start], part[start]):
+                block, centres = (bucket[start], part[start]), []
+            rows = doc[start:end], own[start:end], size[start:end], bits[start:end]
+            if not asked[start]:
+                centres = [np.concatenate(both) for both in zip(centres, rows)] if centres else rows
+                continue
+            centre, centre_own, centre_size, centre_bits = centres
+            step = max(1, _AT_ONCE_COMPARED // len(centre))
+            for at in range(0, end - start, step):
+                docs, owns, sizes, sketches_ = (column[at:at + step] for column in rows)
+                apart = np.bitwise_count(sketches_[:, None] ^ centre_bits).sum(2, dtype=np.int64)
+                apart = np.maximum(apart, np.abs(sizes[:, None] - centre_size)) / (sizes[:, None] + centre_size)
+                possible = (apart <= (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9) & (owns[:, None] != centre_own)
+                if likeliest:
+                    least = np.where(possible, apart, 2).argmin(1)
+                    i = np.flatnonzero(possible[np.arange(len(docs)), least])
+                    j = least[i]
+                else:
+                    i, j = np.nonzero(possible)
+                found.append((docs[i], owns[i], centre[j], centre_own[j], apart[i, j]))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)],
+                                             ["doc", "doc_class", "centre", "centre_class", "apart"])
+
+
+def candidates(waiting: DataFrame, chosen: DataFrame, originals: DataFrame, likeliest: bool) -> DataFrame:
+    """Pairs ``doc, doc_class, centre, centre_class`` of different classes that share a bucket and can be similar."""
+    sketch = originals.select(F.col("doc_id").alias("doc"), (F.length("members") / 4).cast("long").alias("length"), "parities")
+    blocks = F.ceil(F.col("size") / _BLOCK)
+    asked = waiting.select("bucket", "doc", "class", F.pmod(F.xxhash64("doc"), blocks).alias("block"), F.lit(True).alias("asked"))
+    repeated = chosen.select("bucket", "doc", "class", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"),
+                             F.lit(False).alias("asked"))
+    rows = (asked.unionByName(repeated).join(sketch, "doc").repartition("bucket", "block")
+            .sortWithinPartitions("bucket", "block", "asked"))
+    return map_arrow(rows, lambda batches: _near(batches, likeliest),
+                     "doc long, doc_class long, centre long, centre_class long, apart double")
 
 
 def merged_classes(links: DataFrame) -> DataFrame:
@@ -183,30 +251,39 @@ def merged_classes(links: DataFrame) -> DataFrame:
 def linked_documents(originals: DataFrame) -> DataFrame:
     """``doc_id, class_id`` of the documents that are linked to another one.
 
-    In each round every bucket compares its next centres (4, then 32, 256 ...) with all its
-    members of other classes, after which the centres have no more links to find there and
-    leave.  A bucket whose members are all of one class is done, which a large group of copies is
-    after a round or two.  Centres come from the rarest classes.  Between rounds classes are
-    only merged as far as a few steps reach; all links together give the final ones.
+    First every document is compared with one centre only, the likeliest among those that share
+    most buckets with others; this joins most of a large group of near copies.  In each later
+    round every bucket compares its next centres with all its members of other classes,
+    after which the centres have no more links to find there and leave.  They come from the
+    rarest classes.  A bucket whose members are all of one class is done.  Between rounds classes
+    are only merged as far as a few steps reach; all links together give the final ones.
     """
     members = originals.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("doc"), F.col("doc_id").alias("class"))
-    waiting, centres = undecided(members), 4
+    waiting, turn = undecided(members), 0
     links = originals.sparkSession.createDataFrame([], "u long, v long")
     while waiting.head(1):
+        first, most = turn == 0, _CENTRES[min(turn, len(_CENTRES) - 1)]
+        ranked = waiting
+        if first:
+            ranked = waiting.drop("peers").join(waiting.groupBy("doc").agg((-F.sum("size")).alias("peers")), "doc")
         order = Window.partitionBy("bucket").orderBy("peers", F.xxhash64("doc"), "doc")
-        chosen = stored(waiting.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres)
-                        .select("bucket", F.col("doc").alias("centre"), F.col("class").alias("own")), "centres")
-        asked = waiting.join(chosen, "bucket").where(F.col("class") != F.col("own"))
-        ends = F.array_sort(F.array(F.struct("doc", "class"), F.struct(F.col("centre").alias("doc"), F.col("own").alias("class"))))
-        pairs = (asked.select(ends.alias("ends")).distinct()
+        chosen = stored(ranked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+                        .select("bucket", "doc", "class", "size"), "centres")
+        near = candidates(waiting, chosen, originals, first)
+        if first:
+            near = (near.groupBy("doc").agg(F.min(F.struct("apart", "centre", "centre_class", "doc_class")).alias("best"))
+                    .select("doc", "best.*"))
+        ends = F.array_sort(F.array(F.struct("doc", F.col("doc_class").alias("class")),
+                                    F.struct(F.col("centre").alias("doc"), F.col("centre_class").alias("class"))))
+        pairs = (near.select(ends.alias("ends")).distinct()
                  .select(F.col("ends")[0]["doc"].alias("centre"), F.col("ends")[0]["class"].alias("centre_class"),
                          F.col("ends")[1]["doc"].alias("doc"), F.col("ends")[1]["class"].alias("doc_class")))
         found = stored(similarities(pairs, originals).where(F.col("similarity") >= SIMILARITY), "found")
         links = links.unionByName(found.select(F.col("doc").alias("u"), F.col("centre").alias("v")))
         merged = merged_classes(found.select(F.col("doc_class").alias("u"), F.col("centre_class").alias("v")))
-        left = (waiting.join(chosen.select("bucket", F.col("centre").alias("doc")), ["bucket", "doc"], "left_anti")
-                .join(merged, "class", "left").select("bucket", "doc", F.coalesce("merged", "class").alias("class")))
-        waiting, centres = undecided(stored(left, "members")), 8 * centres
+        left = waiting if first else waiting.join(chosen.select("bucket", "doc"), ["bucket", "doc"], "left_anti")
+        left = left.join(merged, "class", "left").select("bucket", "doc", F.coalesce("merged", "class").alias("class"))
+        waiting, turn = undecided(stored(left, "members")), turn + 1
     return components(links)
 
 
@@ -244,7 +321,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     rows = sketches(documents)
     known = rows.where(F.col("doc_id").isNotNull())
     firsts = known.groupBy("copy").agg(F.min("doc_id").alias("first"))
-    original = F.struct("members", "bands")
+    original = F.struct("members", "parities", "bands")
     originals = stored(known.groupBy("copy").agg(F.min_by(F.struct("doc_id", original.alias("own")), "doc_id").alias("row"))
                        .select("row.doc_id", "row.own.*"), "originals")
     linked = linked_documents(originals).withColumnRenamed("doc_id", "first")

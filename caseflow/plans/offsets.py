@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import offsets as off
+from caseflow.plans import reports, supply
 from caseflow.session import scratch_path
 from caseflow.sources.keyed_table import KeyedTable
 from caseflow.sources.tables import (OFFSETS, SUPPLY_TOPIC, read_offsets, read_report_messages,
@@ -30,14 +31,26 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return off.offset_gaps(_both_topics(spark, data_dir))
 
 
-def commit_supply_offsets(spark: SparkSession, data_dir: str, group: str = LEDGER_GROUP) -> DataFrame:
-    """The offsets table after saving the ledger group's next offset for every supply partition."""
-    return _commit_into_table(spark, data_dir, read_supply_messages(spark, data_dir), group, "supply_offsets")
+def commit_supply_offsets(spark: SparkSession, data_dir: str, group: str = LEDGER_GROUP,
+                          target: str | None = None) -> DataFrame:
+    """The offsets table after saving the ledger group's next offset for every supply partition.
 
+    The ledger is written first: if that fails, the saved offsets stay as they were.
+    """
+    supply.ledger(spark, data_dir)
+    return _commit_into_table(spark, data_dir, read_supply_messages(spark, data_dir), group, "supply_offsets", target)
 
-def report_offset_commits(spark: SparkSession, data_dir: str, group: str = REPORT_GROUP) -> DataFrame:
-    """The offsets table after saving the report group's next offset for every report partition."""
-    return _commit_into_table(spark, data_dir, read_report_messages(spark, data_dir), group, "report_offsets")
+
+def report_offset_commits(spark: SparkSession, data_dir: str, group: str = REPORT_GROUP,
+                          target: str | None = None) -> DataFrame:
+    """The offsets table after saving the report group's next offset for every report partition.
+
+    The five reports are written first: if one fails, the saved offsets stay as they were.
+    """
+    for report in (reports.national_summary, reports.province_snapshot, reports.national_trend,
+                   reports.imported_ranking, reports.city_snapshot):
+        report(spark, data_dir)
+    return _commit_into_table(spark, data_dir, read_report_messages(spark, data_dir), group, "report_offsets", target)
 
 
 def _commit_into_table(spark, data_dir, messages, group, name, target=None):

@@ -47,6 +47,15 @@ def ledger_updates(stream: DataFrame) -> DataFrame:
     return sp.supply_ledger(sp.signed_movements(moves))
 
 
+def write_ledger(table: KeyedTable, totals: DataFrame) -> None:
+    """Upsert a batch's totals; the upsert reads them twice, the running sums are computed once."""
+    totals = totals.persist()
+    try:
+        table.upsert(totals)
+    finally:
+        totals.unpersist()
+
+
 class AuditWriter:
     def __init__(self, tables: LedgerTables, group: str):
         self.t = tables
@@ -64,7 +73,7 @@ def start_ledger_job(spark: SparkSession, stream: DataFrame, tables: LedgerTable
     """Start both queries; returns (ledger query, audit query)."""
     trig = trigger or {"processingTime": "5 seconds"}
     ledger_q = (ledger_updates(stream).writeStream.outputMode("update")
-                .foreachBatch(lambda df, _bid: tables.ledger.upsert(df))
+                .foreachBatch(lambda df, _bid: write_ledger(tables.ledger, df))
                 .option("checkpointLocation", f"{checkpoint}/ledger").trigger(**trig).start())
     audit_q = (stream.writeStream.foreachBatch(AuditWriter(tables, group))
                .option("checkpointLocation", f"{checkpoint}/audit").trigger(**trig).start())

@@ -3,11 +3,13 @@
 Evidence is combined by Bayes' rule: the likelihood of the text's byte trigrams, that of
 the language declared in the page's markup, and a prior for the page's host.  The
 priors are counted over the whole corpus.  A host with few pages borrows from its address
-suffix, and a suffix from the corpus.
+suffix, and a suffix from the corpus.  All languages that are not to be told apart are one
+more candidate, whose trigrams are about as unlikely as those of one known language in another.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -21,16 +23,27 @@ LANGUAGES = ("de", "en", "es", "fr")
 _BINS = 1 << 16
 #: Trigrams of a text depend on one another: together they weigh no more than so many free ones.
 FREE_TRIGRAMS = 200
-#: Pages that a host's or suffix's own prior must outweigh.
+#: Pages that a host's or suffix's own prior must outweigh, and those that contradict declared languages.
 BORROWED = 20.0
+#: Any language but the known ones.
+OTHER = "other"
 UNKNOWN = "und"
+#: Where a text in another language lies between one in its own language (0) and one in a foreign one (1).
+_FOREIGN = 0.75
+#: All but letters, and words with digits, such as numbers and keys: they are alike in all languages.
+_NO_WORDS = re.compile(r"(?:[\W_]++|\b[^\W\d]*+\d\w*+)++")
 
 
 def trigrams(text: str | None) -> np.ndarray:
-    """Bins of the UTF-8 byte trigrams of a whole lower-cased text; null is empty."""
-    raw = np.frombuffer((text or "").lower().encode("utf-8", "replace"), np.uint8).astype(np.uint32)
-    if len(raw) < 3:
+    """Bins of the UTF-8 byte trigrams of all lower-cased words of a text, or of the text if it has none.
+
+    A text of fewer than three bytes has no trigrams; null is empty.
+    """
+    text = (text or "").lower()
+    if len(text.encode("utf-8", "replace")) < 3:
         return np.zeros(0, np.uint32)
+    words = _NO_WORDS.sub(" ", text).strip()
+    raw = np.frombuffer((f" {words} " if words else text).encode("utf-8", "replace"), np.uint8).astype(np.uint32)
     return ((raw[:-2] | raw[1:-1] << 8 | raw[2:] << 16) * np.uint32(0x9E3779B1)) >> np.uint32(16)
 
 
@@ -50,7 +63,10 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def fit_trigrams(labelled: DataFrame, languages: Sequence[str]) -> np.ndarray:
-    """Logarithms of each language's trigram shares, from all rows of ``text`` with a known ``lang``."""
+    """Logarithms of each language's trigram shares, from all rows of ``text`` with a known ``lang``.
+
+    The last column stands for all other languages.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {language: np.zeros(_BINS) for language in languages}
         for batch in batches:
@@ -60,8 +76,22 @@ def fit_trigrams(labelled: DataFrame, languages: Sequence[str]) -> np.ndarray:
 
     known = labelled.where(F.col("lang").isin(*languages)).select("text", "lang")
     sums = array_sums(map_arrow(known, count, "key string, sums binary"))
-    counts = np.column_stack([sums.get(language, np.zeros(_BINS)) for language in languages]) + 0.5
-    return np.log(counts / counts.sum(0))
+    counts = np.column_stack([sums.get(language, np.zeros(_BINS)) for language in languages])
+    logs = np.log((counts + 0.5) / (counts + 0.5).sum(0))
+    return np.column_stack([logs, np.full(_BINS, _foreign_log(counts, logs))])
+
+
+def _foreign_log(counts: np.ndarray, logs: np.ndarray) -> float:
+    """What a trigram of another language counts, from how labelled texts score in their own and the nearest language."""
+    seen = counts.sum(0) > 0
+    if not seen.any():
+        return -np.log(_BINS)
+    scores = (counts[:, seen] / counts[:, seen].sum(0)).T @ logs[:, seen]
+    own = scores.diagonal().mean()
+    if len(scores) == 1:  # no second language: as unlikely as trigrams that never occurred
+        return own + _FOREIGN * (logs[:, seen].min() - own)
+    np.fill_diagonal(scores, -np.inf)
+    return own + _FOREIGN * (scores.max(1).mean() - own)
 
 
 def _weighed(counts: Column, prior: Column) -> Column:
@@ -72,7 +102,7 @@ def _weighed(counts: Column, prior: Column) -> Column:
 
 def identify_languages(documents: DataFrame, labelled: DataFrame, evidence: DataFrame,
                        languages: Sequence[str] = LANGUAGES) -> DataFrame:
-    """Language of every document and the chance that it is right.
+    """Language of every document, ``other`` if it is none of ``languages``, and the chance that it is right.
 
     ``documents`` needs ``doc_id`` and ``text``, ``labelled`` needs ``text`` and ``lang``, and
     ``evidence`` is a result of ``page_evidence``; other columns are ignored.  A document
@@ -81,7 +111,8 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, evidence: Data
     repeated ``doc_id`` are kept, each by itself.  Returns ``doc_id, language, chance``.
     """
     logs = fit_trigrams(labelled, languages)
-    count = len(languages)
+    candidates = (*languages, OTHER)
+    count = len(candidates)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,10 +137,11 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, evidence: Data
 
     corpus = np.array(rows.agg(sums).first()["counts"]) + 1
     overall = F.array(*map(F.lit, (corpus / corpus.sum()).tolist()))
-    # what pages in each language declare: one of the known languages or another one
-    known = F.when(F.col("declared").isin(*languages), F.col("declared")).when(F.col("declared").isNotNull(), F.lit("other"))
-    said = {r["known"]: np.array(r["counts"]) + 0.1 for r in rows.groupBy(known.alias("known")).agg(sums).collect()
-            if r["known"] is not None}
+    # what pages in each language declare: one of the known languages or another one; some pages are taken to be right
+    known = F.when(F.col("declared").isin(*languages), F.col("declared")).when(F.col("declared").isNotNull(), F.lit(OTHER))
+    said = dict(zip(candidates, np.eye(count) * BORROWED + 0.1))
+    for row in rows.where(known.isNotNull()).groupBy(known.alias("known")).agg(sums).collect():
+        said[row["known"]] += np.array(row["counts"])
     totals = sum(said.values())
     declared = F.lit(None).cast("array<double>")
     for language, counts in said.items():
@@ -123,7 +155,7 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, evidence: Data
     fused = F.zip_with(F.zip_with("text_logs", F.coalesce(declared, nothing), lambda a, b: a + b),
                        F.coalesce("prior", overall), lambda a, b: a + F.log(b))
     best, judged = F.array_max("fused"), F.col("text_logs").isNotNull()
-    names = F.array(*map(F.lit, languages))
+    names = F.array(*map(F.lit, candidates))
     return (rows.join(hosts, "host", "left").withColumn("fused", chances(fused))
             .select("doc_id", F.when(judged, F.element_at(names, F.array_position("fused", best).cast("int")))
                     .otherwise(UNKNOWN).alias("language"), F.when(judged, best).otherwise(0.0).alias("chance")))

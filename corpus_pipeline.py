@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.language_id import UNKNOWN, identify_languages, page_evidence
+from caseflow.llm.language_id import OTHER, UNKNOWN, identify_languages, page_evidence
 from caseflow.llm.near_duplicates import near_duplicate_classes
 from caseflow.llm.packing import pack_documents
 from caseflow.llm.quality import fit_quality, held_out, quality_of_text, statistics_of
@@ -34,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Documents whose language is one of the known ones, likelier than all others together."""
     evidence = page_evidence(spark.read.parquet(table_path(sf_dir, "pages")))
     found = identify_languages(docs, docs, evidence)
-    return _without(docs, found.where((F.col("language") == UNKNOWN) | (F.col("chance") < 0.5)))
+    return _without(docs, found.where(F.col("language").isin(OTHER, UNKNOWN) | (F.col("chance") < 0.5)))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

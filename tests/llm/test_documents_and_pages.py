@@ -75,6 +75,29 @@ def test_languages_use_pages_where_texts_are_short(spark):
     assert identify_languages(labelled.limit(0), labelled, page_evidence(pages)).count() == 0
 
 
+#: Texts in languages that the corpus does not hold.
+FOREIGN = {"ru": "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+           "zh": "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心。",
+           "pl": "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+           "it": "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti."}
+
+
+def test_other_languages_are_told_from_known_ones(spark):
+    known = [(i, " ".join(random.Random(i).choices(text.split(), k=12)), lang)
+             for i, (lang, text) in enumerate(list(LANGUAGES.items()) * 30)]
+    labelled = spark.createDataFrame(known, "doc_id long, text string, lang string")
+    # the numbers and the key are made up for the test
+    noisy = [(300 + i, f"{text} 4716 5501 9928 key=9f8e7d6c5b4a39281706 +++", lang) for i, (lang, text) in enumerate(LANGUAGES.items())]
+    foreign = [(400 + i, text, "other") for i, text in enumerate(FOREIGN.values())]
+    pages = spark.createDataFrame([(1, "https://a.example/500", "<html lang='it'>"), (2, "https://b.example/501", "<html lang='fr'>")],
+                                  "page_id long, url string, html string")
+    tested = [*known, *noisy, *foreign, (500, "xqzw", "other"), (501, "la la", "fr")]
+    documents = spark.createDataFrame(tested, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in identify_languages(documents, labelled, page_evidence(pages)).collect()}
+    assert {i: found[i].language for i, _, _ in tested} == {i: lang for i, _, lang in tested}
+    assert all(found[i].chance > 0.9 for i, _, _ in known + noisy + foreign)
+
+
 def test_quality_is_learnt_and_held_out_rows_follow(spark):
     def text(i):
         good = " ".join(words(i, 30))

@@ -50,12 +50,12 @@ def trigrams(text: str | None) -> np.ndarray:
 def page_evidence(pages: DataFrame) -> DataFrame:
     """Host, address suffix and declared language of the page that shows a document.
 
-    The last number in an address's path is the document's id.  Of several pages the one
+    The last number in an address's path is the document's id; a file ending may follow it.  Of several pages the one
     with the smallest ``page_id`` counts.
     """
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]+)", 1))
     declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*?\slang\s*=\s*[\"']?([a-z]+)", 1))
-    rows = pages.select("page_id", F.regexp_extract("url", r"/(\d{1,18})/?(?:[?#].*)?$", 1).try_cast("long").alias("doc_id"),
+    rows = pages.select("page_id", F.regexp_extract("url", r"/(\d{1,18})(?:\.\w+)?/?(?:[?#].*)?$", 1).try_cast("long").alias("doc_id"),
                         F.nullif(host, F.lit("")).alias("host"), F.nullif(declared, F.lit("")).alias("declared"))
     first = F.min_by(F.struct("host", "declared"), F.coalesce("page_id", F.lit((1 << 63) - 1)))
     return (rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(first.alias("page"))

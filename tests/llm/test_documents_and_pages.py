@@ -98,6 +98,14 @@ def test_other_languages_are_told_from_known_ones(spark):
     assert all(found[i].chance > 0.9 for i, _, _ in known + noisy + foreign)
 
 
+def test_page_addresses_may_have_file_endings(spark):
+    ends = ["/en/4033.html", "/en/4034.html?page=2", "/en/4035/", "/en/4036#top", "/en/v4037.html", "/en/4038.5/about"]
+    pages = spark.createDataFrame([(i, f"https://a.b.example{end}", "<html lang='en'>") for i, end in enumerate(ends)],
+                                  "page_id long, url string, html string")
+    found = sorted(map(tuple, page_evidence(pages).collect()))
+    assert found == [(i, "a.b.example", "b.example", "en") for i in (4033, 4034, 4035, 4036)]
+
+
 def test_quality_is_learnt_and_held_out_rows_follow(spark):
     def text(i):
         good = " ".join(words(i, 30))

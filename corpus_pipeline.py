@@ -18,29 +18,44 @@ from caseflow.llm.texts import stored, tokenizer_file
 from caseflow.sources.tables import table_path
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for the rejected ids; rows without an id stay."""
-    return docs.join(stored(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+#: Column that tells rows apart from the first stage on: ids may be missing or repeated.
+ROW = "row_key"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for every row; keys hold only once the rows are written."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the keys that an earlier stage wrote, or else with new ones."""
+    return docs if ROW in docs.columns else stored(_numbered(docs), "keyed-documents")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier good than not, judged by their whole texts."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     model = fit_quality(statistics_of(docs), labels.where(~held_out("doc_id")))
-    return docs.where(quality_of_text(model) >= 0.5)
+    return _numbered(docs.where(quality_of_text(model) >= 0.5))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is one of the known ones, likelier than all others together."""
+    docs = _keyed(docs)
     evidence = page_evidence(spark.read.parquet(table_path(sf_dir, "pages")))
-    found = identify_languages(docs, docs, evidence)
-    return _without(docs, found.where(F.col("language").isin(OTHER, UNKNOWN) | (F.col("chance") < 0.5)))
+    of_rows = docs.select(ROW, "doc_id").join(evidence, "doc_id").drop("doc_id").withColumnRenamed(ROW, "doc_id")
+    found = identify_languages(docs.select(F.col(ROW).alias("doc_id"), "text"), docs, of_rows)
+    rejected = found.where(F.col("language").isin(OTHER, UNKNOWN) | (F.col("chance") < 0.5))
+    return docs.join(stored(rejected.select(F.col("doc_id").alias(ROW)), "rejected"), ROW, "left_anti").select(*docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near-duplicates."""
-    classes = near_duplicate_classes(docs)
-    return _without(docs, classes.where(F.col("doc_id") != F.col("class_id")))
+    """One row of each class of near-duplicates: that with the smallest document id, one without an id only if all lack it."""
+    docs = _keyed(docs)
+    classes = near_duplicate_classes(docs.select(F.col(ROW).alias("doc_id"), "text")).withColumnRenamed("doc_id", ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)).alias("first")
+    kept = docs.select(ROW, "doc_id").join(classes, ROW).groupBy("class_id").agg(first).select(f"first.{ROW}")
+    return docs.join(stored(kept, "kept"), ROW, "left_semi").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

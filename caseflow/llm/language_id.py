@@ -48,18 +48,26 @@ def trigrams(text: str | None) -> np.ndarray:
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """Host, address suffix and declared language of the page that shows a document.
+    """Host and declared language of every document that pages show, and how many pages each host has of it.
 
-    The last number in an address's path is the document's id; a file ending may follow it.  Of several pages the one
-    with the smallest ``page_id`` counts.
+    The last number in an address's path is the document's id; a file ending may follow it.  Of
+    several pages the one with the smallest ``page_id`` that has a host, or declares a language, counts.
+    Returns ``doc_id, host, declared, hosts``, the last being an array of ``host, pages``.
     """
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]+)", 1))
     declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*?\slang\s*=\s*[\"']?([a-z]+)", 1))
-    rows = pages.select("page_id", F.regexp_extract("url", r"/(\d{1,18})(?:\.\w+)?/?(?:[?#].*)?$", 1).try_cast("long").alias("doc_id"),
+    rows = pages.select(F.coalesce("page_id", F.lit((1 << 63) - 1)).alias("page"),
+                        F.regexp_extract("url", r"/(\d{1,18})(?:\.\w+)?/?(?:[?#].*)?$", 1).try_cast("long").alias("doc_id"),
                         F.nullif(host, F.lit("")).alias("host"), F.nullif(declared, F.lit("")).alias("declared"))
-    first = F.min_by(F.struct("host", "declared"), F.coalesce("page_id", F.lit((1 << 63) - 1)))
-    return (rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(first.alias("page"))
-            .select("doc_id", "page.host", F.substring_index("page.host", ".", -2).alias("suffix"), "page.declared"))
+
+    def first(name: str) -> Column:
+        return F.min(F.when(F.col(name).isNotNull(), F.struct("page", name)))
+
+    by_host = (rows.where(F.col("doc_id").isNotNull()).groupBy("doc_id", "host")
+               .agg(F.min("page").alias("page"), first("declared").alias("said"), F.count(F.lit(1)).alias("pages")))
+    shown = F.collect_list(F.when(F.col("host").isNotNull(), F.struct("host", "pages")))
+    return (by_host.groupBy("doc_id").agg(first("host").alias("place"), F.min("said").alias("said"), shown.alias("hosts"))
+            .select("doc_id", "place.host", "said.declared", "hosts"))
 
 
 def fit_trigrams(labelled: DataFrame, languages: Sequence[str]) -> np.ndarray:
@@ -147,7 +155,8 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, evidence: Data
     for language, counts in said.items():
         declared = F.when(known == language, F.array(*map(F.lit, np.log(counts / totals).tolist()))).otherwise(declared)
 
-    located = rows.where(F.col("host").isNotNull())
+    located = (rows.select("text_chances", F.inline("hosts")).withColumn("suffix", F.substring_index("host", ".", -2))
+               .withColumn("text_chances", F.transform("text_chances", lambda x: x * F.col("pages"))))
     suffixes = located.groupBy("suffix").agg(sums).select("suffix", _weighed(F.col("counts"), overall).alias("suffix_prior"))
     hosts = (located.groupBy("host", "suffix").agg(sums).join(suffixes, "suffix")
              .select("host", _weighed(F.col("counts"), F.col("suffix_prior")).alias("prior")))

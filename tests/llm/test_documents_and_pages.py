@@ -102,8 +102,26 @@ def test_page_addresses_may_have_file_endings(spark):
     ends = ["/en/4033.html", "/en/4034.html?page=2", "/en/4035/", "/en/4036#top", "/en/v4037.html", "/en/4038.5/about"]
     pages = spark.createDataFrame([(i, f"https://a.b.example{end}", "<html lang='en'>") for i, end in enumerate(ends)],
                                   "page_id long, url string, html string")
-    found = sorted(map(tuple, page_evidence(pages).collect()))
-    assert found == [(i, "a.b.example", "b.example", "en") for i in (4033, 4034, 4035, 4036)]
+    found = sorted(map(tuple, page_evidence(pages).select("doc_id", "host", "declared").collect()))
+    assert found == [(i, "a.b.example", "en") for i in (4033, 4034, 4035, 4036)]
+
+
+def test_all_pages_of_a_document_count(spark):
+    pages = [(1, "https://a.example/7", None), (2, "https://b.example/7", "<html lang='fr'>"), (3, "https://b.example/7.html", "<html lang='de'>")]
+    evidence = page_evidence(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert [(r.doc_id, r.host, r.declared, sorted(map(tuple, r.hosts))) for r in evidence] == [(7, "a.example", "fr", [("a.example", 1), ("b.example", 2)])]
+
+
+def test_hosts_are_known_by_later_pages_too(spark):
+    known = [(i, " ".join(random.Random(i).choices(text.split(), k=12)), lang)
+             for i, (lang, text) in enumerate(list(LANGUAGES.items()) * 30)]
+    labelled = spark.createDataFrame(known, "doc_id long, text string, lang string")
+    pages = [(i, f"https://all.example/{i}", None) for i, _, _ in known]
+    pages += [(1000 + i, f"https://{lang}.test/{i}", None) for i, _, lang in known] + [(2000, "https://fr.test/500", None), (2001, "https://es.test/501", None)]
+    documents = spark.createDataFrame([*known, (500, "la la", None), (501, "la la", None)], labelled.schema)
+    evidence = page_evidence(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    found = {r.doc_id: r.language for r in identify_languages(documents, labelled, evidence).collect()}
+    assert (found[500], found[501]) == ("fr", "es")
 
 
 def test_quality_is_learnt_and_held_out_rows_follow(spark):

@@ -49,7 +49,10 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 def store_blocks(placed: DataFrame, name: str) -> DataFrame:
-    """Store vectors given as ``cell, position, id, vector`` in blocks sorted by position."""
+    """Store vectors given as ``cell, position, id, vector`` in blocks sorted by position.
+
+    Equal vectors share a cell and a position: the id deals them to several tasks, so blocks may share a border.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         held: list[tuple] = []
@@ -71,7 +74,8 @@ def store_blocks(placed: DataFrame, name: str) -> DataFrame:
         if held:
             yield block().cast(_SCHEMA)
 
-    dealt = placed.repartitionByRange("cell", "position").sortWithinPartitions("cell", "position")
+    order = "cell", "position", "id"
+    dealt = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     return stored(map_arrow(dealt, cut, _BLOCKS), name)
 
 

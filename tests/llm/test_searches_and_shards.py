@@ -6,6 +6,7 @@ import pytest
 from caseflow.llm.exact_search import largest_inner_products
 from caseflow.llm.partitioned_search import balanced_parts, nearest_neighbours, neighbour_graph
 from caseflow.llm.sharding import shard_records
+from caseflow.llm.vector_blocks import store_blocks
 
 SCHEMA = "vec_id long, embedding array<float>, cell int, vector string"
 ODD = [(900, None), (920, [None] * 8), (940, [float("nan")] * 8), (960, [float("inf")] * 8), (None, [1.0] * 8), (980, [1.0])]
@@ -24,6 +25,20 @@ def table(spark, rows):
     return spark.createDataFrame([(i, v, 1, "x") for i, v in [*rows.items(), *ODD]], SCHEMA)
 
 
+def test_equal_vectors_are_dealt_to_several_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # so few rows would be put together again
+    try:
+        placed = spark.range(2000).selectExpr("0 as cell", "1.5D as position", "id", "array(1.0D, 2.0D) as vector")
+        blocks = store_blocks(placed, "equal-vectors").collect()
+    finally:
+        spark.conf.set(setting, before)
+    ids = [np.frombuffer(row.ids, np.int64) for row in blocks]
+    assert sorted(np.concatenate(ids)) == list(range(2000))
+    assert max(map(len, ids)) < 1000
+
+
 def brute_force(rows, scores_of, k=20):
     ids = np.array(list(rows))
     vectors = np.array(list(rows.values()))

@@ -1,6 +1,8 @@
 """Near-duplicate documents by weighted minimum hashing with darts.
 
-A document is the set of its five-word shingles, each weighted by how often it occurs.  Hashed
+A document is the set of its five-word shingles, each weighted by how often it occurs.  A word is
+what stands between white space, with its case and punctuation: texts that differ in these on many
+words are different texts.  Hashed
 darts fall on the plane of weight and rank above every shingle, one per unit of area on
 average, at places that depend on the shingle alone.  A document sees those below its
 weights; each lands on one coordinate of the signature, and the earliest by rank stays.  Two

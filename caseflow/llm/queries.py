@@ -11,10 +11,12 @@ from caseflow.llm.near_duplicates import near_duplicate_classes
 from caseflow.llm.packing import pack_documents
 from caseflow.llm.partitioned_search import nearest_neighbours
 from caseflow.llm.quality import score_documents
+from caseflow.llm.secret_formats import find_secrets, span_report
 from caseflow.llm.sharding import shard_records
 from caseflow.llm.texts import tokenizer_file
 from caseflow.llm.token_files import token_file_round_trip
 from caseflow.llm.warc import archive_round_trip
+from caseflow.llm.whitening import whiten
 from caseflow.sources.tables import table_path
 
 SHARDS = 24
@@ -99,3 +101,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksums of every document's byte-pair ids and of what they decode to."""
     return encode_and_decode(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the four leading axes of all, scaled to variance one."""
+    return whiten(_table(spark, data_dir, "embeddings"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, and the places of all."""
+    return span_report(find_secrets(_table(spark, data_dir, "documents")))

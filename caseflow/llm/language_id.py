@@ -4,7 +4,9 @@ Evidence is combined by Bayes' rule: the likelihood of the text's byte trigrams,
 the language declared in the page's markup, and a prior for the page's host.  The
 priors are counted over the whole corpus.  A host with few pages borrows from its address
 suffix, and a suffix from the corpus.  All languages that are not to be told apart are one
-more candidate, whose trigrams are about as unlikely as those of one known language in another.
+more candidate.  Its trigrams lie between those that are about as unlikely as one known language's
+in another, and the second likeliest language's: an unusual text is still in a known language
+if that one is far ahead of the others.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ BORROWED = 20.0
 OTHER = "other"
 UNKNOWN = "und"
 #: Where a text in another language lies between one in its own language (0) and one in a foreign one (1).
-_FOREIGN = 0.75
+_FOREIGN = 2 / 3
 #: All but letters, and words with digits, such as numbers and keys: they are alike in all languages.
 _NO_WORDS = re.compile(r"(?:[\W_]++|\b[^\W\d]*+\d\w*+)++")
 
@@ -73,7 +75,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 def fit_trigrams(labelled: DataFrame, languages: Sequence[str]) -> np.ndarray:
     """Logarithms of each language's trigram shares, from all rows of ``text`` with a known ``lang``.
 
-    The last column stands for all other languages.
+    The last column is the level at which a text without a clearly likeliest language is in another one.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {language: np.zeros(_BINS) for language in languages}
@@ -128,7 +130,10 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, evidence: Data
             for text in batch.column("text").to_pylist():
                 bins = trigrams(text)
                 usable = len(bins) and any(map(str.isalpha, text))
-                rows.append(logs[bins].sum(0) / (1 + len(bins) / FREE_TRIGRAMS) if usable else None)
+                sums = logs[bins].sum(0)
+                if len(languages) > 1:
+                    sums[-1] = (sums[-1] + np.sort(sums[:-1])[-2]) / 2
+                rows.append(sums / (1 + len(bins) / FREE_TRIGRAMS) if usable else None)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(pa.float64()))],
                                              ["doc_id", "text_logs"])
 

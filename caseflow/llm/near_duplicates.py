@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.llm.texts import Remembered, map_arrow, stored
+from caseflow.llm.texts import map_arrow, stored
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -52,20 +52,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(31)
 
 
-class Shingles:
+def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and weights of a text's shingles; a shorter text is one shingle, a blank one none."""
-
-    def __init__(self):
-        self._words = Remembered(xxhash.xxh3_64_intdigest)
-
-    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        words = (text or "").split()
-        hashes = np.fromiter(map(self._words.__getitem__, words), np.uint64, len(words))
-        size = max(1, len(words) - WORDS + 1) if words else 0
-        sums = np.zeros(size, np.uint64)
-        for place in range(min(WORDS, len(words))):
-            sums += hashes[place:place + size] * _ODD[place]
-        return np.unique(mixed(sums), return_counts=True)
+    words = (text or "").split()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    size = max(1, len(words) - WORDS + 1) if words else 0
+    sums = np.zeros(size, np.uint64)
+    for place in range(min(WORDS, len(words))):
+        sums += hashes[place:place + size] * _ODD[place]
+    return np.unique(mixed(sums), return_counts=True)
 
 
 def packed_members(hashes: np.ndarray, weights: np.ndarray) -> bytes:
@@ -140,7 +135,6 @@ def sketches(documents: DataFrame) -> DataFrame:
             ["doc_id", "copy", "members", "parities", "bands"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles()
         ids, copies, sets, held = [], [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

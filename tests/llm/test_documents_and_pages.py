@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from caseflow.llm.language_id import identify_languages, page_evidence
-from caseflow.llm.near_duplicates import Shingles, near_duplicate_classes, signatures
+from caseflow.llm.near_duplicates import near_duplicate_classes, shingles, signatures
 from caseflow.llm.quality import isotonic, score_documents
 from caseflow.llm.warc import archive_round_trip
 
@@ -52,7 +52,7 @@ def test_signatures_estimate_weighted_similarity():
     weights = np.random.default_rng(2).integers(1, 9, 1000)
     one, other = signatures([(hashes[:800], weights[:800]), (hashes[200:], weights[200:])])
     assert abs((one == other).mean() - weights[200:800].sum() / weights.sum()) < 0.12
-    assert Shingles()("a b c d e f a b c d e")[1].tolist().count(2) == 1
+    assert shingles("a b c d e f a b c d e")[1].tolist().count(2) == 1
 
 
 LANGUAGES = {"en": "the cat and the dog were in the house with that thing", "de": "der hund und die katze sind nicht im haus",
@@ -98,6 +98,34 @@ def test_other_languages_are_told_from_known_ones(spark):
     assert all(found[i].chance > 0.9 for i, _, _ in known + noisy + foreign)
 
 
+#: Ordinary paragraphs, written for the test.
+PROSE = {
+    "en": "The committee met on Tuesday to discuss the new budget, and most of its members agreed that the roads in the northern part of "
+          "the county should be repaired before winter. A final vote is expected next month.",
+    "de": "Sie öffnete das Fenster und blickte auf die ruhige Straße, wo zwei Kinder mit einem Ball spielten, während ihre Mutter mit "
+          "einem Nachbarn über das Wetter sprach.",
+    "fr": "Elle ouvrit la fenêtre et regarda la rue tranquille, où deux enfants jouaient au ballon pendant que leur mère parlait du temps "
+          "avec un voisin.",
+    "es": "El comité se reunió el martes para discutir el nuevo presupuesto, y la mayoría de sus miembros estuvo de acuerdo en que las "
+          "carreteras del norte deberían repararse antes del invierno.",
+    "it": "Il comitato si è riunito martedì per discutere il nuovo bilancio e la maggior parte dei membri ha convenuto che le strade del "
+          "nord dovrebbero essere riparate prima dell'inverno.",
+    "sv": "Utskottet träffades på tisdagen för att diskutera den nya budgeten, och de flesta ledamöterna var överens om att vägarna i norr "
+          "borde repareras före vintern."} | {lang: text * 3 for lang, text in FOREIGN.items() if lang != "it"}
+
+
+def test_unseen_and_ordinary_texts_keep_their_language(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("lang in ('de', 'en', 'es', 'fr') and n_chars > 50")
+    learnt = documents.where("crc32(string(doc_id)) % 3 <> 1").select("text", "lang")
+    prose = spark.createDataFrame([(-1 - i, lang, text) for i, (lang, text) in enumerate(PROSE.items())], "doc_id long, lang string, text string")
+    tested = documents.where("crc32(string(doc_id)) % 3 = 1").select("doc_id", "lang", "text").unionByName(prose)
+    no_pages = page_evidence(spark.createDataFrame([], "page_id long, url string, html string"))
+    found = identify_languages(tested, learnt, no_pages).join(tested.select("doc_id", "lang"), "doc_id").collect()
+    assert {r.lang: r.language for r in found if r.doc_id < 0} == {lang: lang if lang in LANGUAGES else "other" for lang in PROSE}
+    held_out = [r.language == r.lang for r in found if r.doc_id >= 0]
+    assert sum(held_out) > 0.99 * len(held_out)
+
+
 def test_page_addresses_may_have_file_endings(spark):
     ends = ["/en/4033.html", "/en/4034.html?page=2", "/en/4035/", "/en/4036#top", "/en/v4037.html", "/en/4038.5/about"]
     pages = spark.createDataFrame([(i, f"https://a.b.example{end}", "<html lang='en'>") for i, end in enumerate(ends)],

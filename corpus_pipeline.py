@@ -18,48 +18,66 @@ from caseflow.llm.texts import stored, tokenizer_file
 from caseflow.sources.tables import table_path
 
 
-#: Column that tells rows apart from the first stage on: ids may be missing or repeated.
-ROW = "row_key"
+#: Mark of the column that tells rows apart from the first stage on: ids may be missing or repeated.
+_KEY = "row_key"
+
+
+def _key_of(docs: DataFrame) -> str | None:
+    """Name of the column of keys that an earlier stage wrote; a column is known by its mark, not its name."""
+    return next((field.name for field in docs.schema if _KEY in field.metadata), None)
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a key for every row; keys hold only once the rows are written."""
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    name, taken = _KEY, {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return docs.select("*", F.monotonically_increasing_id().alias(name, metadata={_KEY: True}))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with the keys that an earlier stage wrote, or else with new ones."""
-    return docs if ROW in docs.columns else stored(_numbered(docs), "keyed-documents")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with the keys that an earlier stage wrote, or else with new ones, and their column."""
+    docs = docs if _key_of(docs) else stored(_numbered(docs), "keyed-documents")
+    return docs, _key_of(docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are likelier good than not, judged by their whole texts."""
+    """Documents that are likelier good than not, judged by their whole texts; null counts as empty."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     model = fit_quality(statistics_of(docs), labels.where(~held_out("doc_id")))
     return _numbered(docs.where(quality_of_text(model) >= 0.5))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is one of the known ones, likelier than all others together."""
-    docs = _keyed(docs)
+    """Documents whose language is one of the known ones, likelier than all others together.
+
+    Null and empty texts, and others without a letter, have no language and go.
+    """
+    docs, key = _keyed(docs)
     evidence = page_evidence(spark.read.parquet(table_path(sf_dir, "pages")))
-    of_rows = docs.select(ROW, "doc_id").join(evidence, "doc_id").drop("doc_id").withColumnRenamed(ROW, "doc_id")
-    found = identify_languages(docs.select(F.col(ROW).alias("doc_id"), "text"), docs, of_rows)
+    of_rows = docs.select(key, "doc_id").join(evidence, "doc_id").drop("doc_id").withColumnRenamed(key, "doc_id")
+    found = identify_languages(docs.select(F.col(key).alias("doc_id"), "text"), docs, of_rows)
     rejected = found.where(F.col("language").isin(OTHER, UNKNOWN) | (F.col("chance") < 0.5))
-    return docs.join(stored(rejected.select(F.col("doc_id").alias(ROW)), "rejected"), ROW, "left_anti").select(*docs.columns)
+    return docs.join(stored(rejected.select(F.col("doc_id").alias(key)), "rejected"), key, "left_anti").select(*docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each class of near-duplicates: that with the smallest document id, one without an id only if all lack it."""
-    docs = _keyed(docs)
-    classes = near_duplicate_classes(docs.select(F.col(ROW).alias("doc_id"), "text")).withColumnRenamed("doc_id", ROW)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)).alias("first")
-    kept = docs.select(ROW, "doc_id").join(classes, ROW).groupBy("class_id").agg(first).select(f"first.{ROW}")
-    return docs.join(stored(kept, "kept"), ROW, "left_semi").select(*docs.columns)
+    """One row of each class of near-duplicates: that with the smallest document id, one without an id only if all lack it.
+
+    Null, empty and blank texts are one class.
+    """
+    docs, key = _keyed(docs)
+    classes = near_duplicate_classes(docs.select(F.col(key).alias("doc_id"), "text")).withColumnRenamed("doc_id", key)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", key)).alias("first")
+    kept = docs.select(key, "doc_id").join(classes, key).groupBy("class_id").agg(first).select(f"first.{key}")
+    return docs.join(stored(kept, "kept"), key, "left_semi").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of 2048 tokens, a row for each piece of a document in them."""
+    """Training sequences of 2048 tokens, a row for each piece of a document in them.
+
+    A document longer than that is cut; a null or empty text is its end token alone.
+    """
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 

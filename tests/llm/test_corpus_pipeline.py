@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages, keep_one_of_each_class
 
@@ -32,6 +33,13 @@ def test_one_row_of_each_class_stays(spark, data_dir):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(3, text(1)), (3, text(2)), (0, text(3)), (5, text(4))])
 
 
+def test_a_column_of_the_input_named_like_the_keys_is_kept_apart(spark, data_dir):
+    rows = [(i, text(i % 2), "en") for i in range(8)]
+    docs = written(spark, rows, f"{data_dir}/docs").withColumn("row_key", F.lit(5))
+    kept = keep_one_of_each_class(spark, docs, data_dir)
+    assert sorted((r.doc_id, r.row_key) for r in kept.collect()) == [(0, 5), (1, 5)]
+
+
 def test_languages_are_judged_row_by_row(spark, data_dir):
     good = [(i, text(i, lang), lang) for i, lang in enumerate(["en", "de"] * 20)]
     # the repeated and missing ids are made up for the test

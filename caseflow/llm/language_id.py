@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.texts import array_sums, map_arrow, packed_arrays, stored
+from caseflow.llm.texts import SLICES_DDL, array_sums, map_arrow, packed_arrays, spread_join, stored
 
 LANGUAGES = ("de", "en", "es", "fr")
 _BINS = 1 << 16
@@ -85,7 +85,7 @@ def fit_trigrams(labelled: DataFrame, languages: Sequence[str]) -> np.ndarray:
         yield packed_arrays(totals)
 
     known = labelled.where(F.col("lang").isin(*languages)).select("text", "lang")
-    sums = array_sums(map_arrow(known, count, "key string, sums binary"))
+    sums = array_sums(map_arrow(known, count, SLICES_DDL))
     counts = np.column_stack([sums.get(language, np.zeros(_BINS)) for language in languages])
     logs = np.log((counts + 0.5) / (counts + 0.5).sum(0))
     return np.column_stack([logs, np.full(_BINS, _foreign_log(counts, logs))])
@@ -170,6 +170,6 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, evidence: Data
                        F.coalesce("prior", overall), lambda a, b: a + F.log(b))
     best, judged = F.array_max("fused"), F.col("text_logs").isNotNull()
     names = F.array(*map(F.lit, candidates))
-    return (rows.join(hosts, "host", "left").withColumn("fused", chances(fused))
+    return (spread_join(rows, hosts, "host", "doc_id").withColumn("fused", chances(fused))
             .select("doc_id", F.when(judged, F.element_at(names, F.array_position("fused", best).cast("int")))
                     .otherwise(UNKNOWN).alias("language"), F.when(judged, best).otherwise(0.0).alias("chance")))

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.llm.texts import map_arrow, stored
+from caseflow.llm.texts import map_arrow, spread_join, stored
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -316,10 +316,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """
     rows = sketches(documents)
     known = rows.where(F.col("doc_id").isNotNull())
-    firsts = known.groupBy("copy").agg(F.min("doc_id").alias("first"))
     original = F.struct("members", "parities", "bands")
     originals = stored(known.groupBy("copy").agg(F.min_by(F.struct("doc_id", original.alias("own")), "doc_id").alias("row"))
                        .select("row.doc_id", "row.own.*"), "originals")
     linked = linked_documents(originals).withColumnRenamed("doc_id", "first")
-    classes = rows.select("doc_id", "copy").join(firsts, "copy", "left")
-    return classes.join(linked, "first", "left").select("doc_id", F.coalesce("class_id", "first").alias("class_id"))
+    texts = rows.groupBy("copy").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    texts = texts.join(linked, "first", "left").withColumn("class_id", F.coalesce("class_id", "first"))
+    repeated = texts.where(F.col("copies") > 1).select("copy", "class_id")
+    return (texts.where(F.col("copies") == 1).select(F.col("first").alias("doc_id"), "class_id")
+            .unionByName(spread_join(rows.select("doc_id", "copy"), repeated, "copy", "doc_id", "inner").select("doc_id", "class_id")))

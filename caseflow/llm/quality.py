@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.texts import array_sums, map_arrow, packed_arrays, stored
+from caseflow.llm.texts import SLICES_DDL, array_sums, map_arrow, packed_arrays, stored
 
 FEATURES = 256
 RIDGE = 1e-3
@@ -122,7 +122,7 @@ def fit_quality(statistics: DataFrame, labels: DataFrame) -> QualityModel | None
                 total += features.T @ np.column_stack([features, batch.column("quality").to_numpy()])
         yield packed_arrays({"equations": total})
 
-    sums = array_sums(map_arrow(fitted, equations, "key string, sums binary"))["equations"].reshape(FEATURES, -1)
+    sums = array_sums(map_arrow(fitted, equations, SLICES_DDL))["equations"].reshape(FEATURES, -1)
     ridge = RIDGE * sums[-1, -2] * np.eye(FEATURES) / FEATURES
     weights = np.linalg.solve(sums[:, :-1] + ridge, sums[:, -1])
     model = QualityModel(centre, spread, weights, np.array([0.0, 1.0]), np.array([0.0, 1.0]))

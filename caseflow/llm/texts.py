@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.session import scratch_path, ship_package
 
@@ -113,31 +114,59 @@ def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> D
     return spark.read.schema(df.schema).parquet(path)
 
 
-def array_sums(partials: DataFrame, tasks: int = 8) -> dict[str, np.ndarray]:
-    """Sums of packed double arrays by key, from rows of ``key string, sums binary``.
+#: Columns of arrays cut into slices, which :func:`array_sums` adds up.
+SLICES_DDL = "key string, slice int, sums binary"
+_SLICE = 1 << 11
 
-    Partials are streamed through a few tasks that hold one array per key, so only
-    ``tasks`` rows a key reach the driver.  Keys must come from a fixed set.
+
+def array_sums(partials: DataFrame) -> dict[str, np.ndarray]:
+    """Sums of double arrays by key, from rows that :func:`packed_arrays` made of them.
+
+    Each slice of an array is added up in one task, which holds no more than it, so the work of many
+    partial sums is spread and only the sums reach the driver.  Keys must come from a fixed set.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
+        totals: dict[tuple[str, int], np.ndarray] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                values = np.frombuffer(row["sums"])
-                totals[row["key"]] = totals[row["key"]] + values if row["key"] in totals else values
-        yield packed_arrays(totals)
+                place, values = (row["key"], row["slice"]), np.frombuffer(row["sums"])
+                totals[place] = totals[place] + values if place in totals else values
+        yield _packed(totals)
 
-    totals: dict[str, np.ndarray] = {}
-    for row in map_arrow(partials.repartition(tasks), add, "key string, sums binary").collect():
-        totals[row["key"]] = totals.get(row["key"], 0) + np.frombuffer(row["sums"])
-    return totals
+    found: dict[str, list[np.ndarray]] = {}
+    for row in sorted(map_arrow(partials.repartition("key", "slice"), add, SLICES_DDL).collect(), key=lambda row: row["slice"]):
+        found.setdefault(row["key"], []).append(np.frombuffer(row["sums"]))
+    return {key: np.concatenate(slices) for key, slices in found.items()}
 
 
-def packed_arrays(arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Arrays by key in the form that :func:`array_sums` adds up."""
+def _packed(slices: dict[tuple[str, int], np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(list(arrays), pa.string()), pa.array([a.astype(float).tobytes() for a in arrays.values()], pa.binary())],
-        ["key", "sums"])
+        [pa.array([key for key, _ in slices], pa.string()), pa.array([place for _, place in slices], pa.int32()),
+         pa.array([values.astype(float).tobytes() for values in slices.values()], pa.binary())], ["key", "slice", "sums"])
+
+
+def packed_arrays(arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Arrays by key, cut into slices."""
+    return _packed({(key, at // _SLICE): values.ravel()[at:at + _SLICE] for key, values in arrays.items() for at in range(0, values.size, _SLICE)})
+
+
+def smallest_hashes(rows: DataFrame, *by: str, size: int) -> DataFrame:
+    """The ``size`` rows with the smallest hashes of the columns ``by``, the same ones in every run.
+
+    Rows with hashes beyond twice the share that is wanted are left out first: however many tasks
+    there are, they give about ``2 * size`` rows together.
+    """
+    share = min(1.0, 2 * size / max(rows.count(), 1))
+    return rows.where(F.xxhash64(*by) <= min(int(share * 2 ** 64) - 2 ** 63, 2 ** 63 - 1)).orderBy(F.xxhash64(*by), *by).limit(size)
+
+
+def spread_join(rows: DataFrame, few: DataFrame, key: str, by: str, how: str = "left", tasks: int = 16) -> DataFrame:
+    """Join ``rows`` with ``few``, where every key occurs once, dealing rows with one key to several tasks.
+
+    The column ``by`` deals them out; rows with a null key are dealt out as well.
+    """
+    copies = few.withColumn("dealt", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    return rows.withColumn("dealt", F.pmod(F.hash(by), F.lit(tasks))).join(copies, [key, "dealt"], how).drop("dealt")
 
 
 def storage(uri: str) -> tuple[fs.FileSystem, str]:

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.llm.texts import map_arrow, stored
+from caseflow.llm.texts import map_arrow, smallest_hashes, stored
 
 BLOCK = 4096
 QUERIES = 2048
@@ -39,7 +39,7 @@ def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
 
 def vector_sample(vectors: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors of at most ``size`` rows, the same ones in every run."""
-    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(size).collect()
+    rows = smallest_hashes(vectors, "id", size=size).collect()
     return np.array([r["id"] for r in rows], np.int64), np.array([r["vector"] for r in rows], float)
 
 

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.texts import map_arrow, storage, stored
+from caseflow.llm.texts import map_arrow, smallest_hashes, spread_join, storage, stored
 from caseflow.session import scratch_path
 
 _DICTIONARY_FRAME = 0x184D2A5D
@@ -108,7 +108,8 @@ def write_archives(pages: DataFrame, folder: str, written: datetime | None = Non
     an empty payload, a null url the address ``about:blank``.  Of equal payloads of at least
     ``LEAST_REVISITED`` bytes, that with the smallest ``page_id`` is a response and the others
     revisit it; rows that repeat that id are responses too, and so are payloads that only
-    pages without an id have.  An empty table gives no archive.
+    pages without an id have.  An empty table gives no archive.  The dictionary is built from the
+    first bytes of a sample of records: that only matters to how small the archives are.
     """
     moment = (written or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit(""))
@@ -116,12 +117,12 @@ def write_archives(pages: DataFrame, folder: str, written: datetime | None = Non
                         F.sha2(payload.cast("binary"), 256).alias("digest"))
     firsts = (rows.where(F.octet_length("html") >= LEAST_REVISITED).groupBy("digest")
               .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages")).where(F.col("pages") > 1))
-    archived = rows.join(firsts.select("digest", "first"), "digest", "left").withColumn(
+    archived = spread_join(rows, firsts.select("digest", "first"), "digest", "page_id").withColumn(
         "refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))).drop("first")
-    sample = rows.orderBy(F.xxhash64("page_id", "digest")).select(
+    sample = smallest_hashes(rows, "page_id", "digest", size=SAMPLE).select(
         "page_id", "url", "digest", F.substring(F.col("html").cast("binary"), 1, SAMPLE_BYTES).alias("html"))
     dictionary = build_dictionary([record(r["page_id"], r["url"], bytes(r["html"]), r["digest"], None, moment)
-                                   for r in sample.limit(SAMPLE).collect()])
+                                   for r in sample.collect()])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}

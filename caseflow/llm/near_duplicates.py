@@ -153,8 +153,13 @@ def sketches(documents: DataFrame) -> DataFrame:
 
 
 def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the exact ``similarity`` to pairs ``centre, doc`` and their classes; ``sets`` has ``doc_id`` and ``members``."""
-    kept = pairs.columns
+    """Add the exact ``similarity`` to pairs ``centre, doc`` and their classes; ``sets`` has ``doc_id`` and ``members``.
+
+    Sets are far larger than pairs: only those that occur in one are shuffled.
+    """
+    kept, pairs = pairs.columns, stored(pairs, "pairs")
+    needed = pairs.select(F.explode(F.array("doc", "centre")).alias("doc_id")).distinct()
+    sets = sets.select("doc_id", "members").join(needed, "doc_id", "left_semi")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from string import punctuation
@@ -33,7 +34,7 @@ class Remembered(dict):
     A full memory becomes the old one, from which keys that are still in use move over.
     """
 
-    def __init__(self, compute: Callable, limit: int = 900_000):
+    def __init__(self, compute: Callable, limit: int = 450_000):
         super().__init__()
         self._compute, self._limit, self._old = compute, limit, {}
 
@@ -69,7 +70,7 @@ class TextEncoder:
         word = chunk.rstrip(punctuation)
         if word != chunk and word[-1:].isalpha() and len(word[-1].lower()) == 1:
             return own[word] + self._plain[chunk[len(word):]]
-        return np.asarray(self._encode(before + chunk), ID).tobytes()
+        return array("I", self._encode(before + chunk)).tobytes()
 
     def __call__(self, text: str | None) -> bytes:
         if not text:

@@ -1,9 +1,9 @@
 """JSON decoding helpers built from ``from_json`` and friends.
 
 Spark's JSON reader accepts trailing text after a complete value, so validity is
-checked by wrapping the text: an object becomes the first of two elements of an array
-and an array becomes the first of two members of an object.  Text that closes the wrapper
-early hides the second one, and other stray text breaks the parse.
+checked with an end mark: an object becomes the first of two elements of an array, and an array
+gets one more element.  Text that closes the array early hides the mark, and other stray text
+breaks the parse.
 """
 
 from __future__ import annotations
@@ -41,22 +41,38 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     return object_from_array(parse_object_array(text, schema))
 
 
+_END = '{"_end":"1"}'
+_JSON_SPACE = " \t\r\n"
+
+
+def parse_array(text: Column, element: T.DataType) -> Column:
+    """First step of :func:`array_from_parse`: the array in ``text`` with an end mark as its last element, parsed.
+
+    The mark replaces the bracket that ends the text, so it is in the array only if nothing follows that.
+    """
+    if isinstance(element, T.StructType):
+        element = T.StructType([*element.fields, T.StructField("_end", T.StringType())])
+    trimmed = F.rtrim(text, F.lit(_JSON_SPACE))
+    inner = F.rtrim(F.left(trimmed, F.length(trimmed) - 1), F.lit(_JSON_SPACE))
+    marked = F.concat(inner, F.when(F.ltrim(inner, F.lit(_JSON_SPACE)) == "[", "").otherwise(","), F.lit(_END + "]"))
+    return F.when(F.ltrim(text, F.lit(_JSON_SPACE)).startswith("[") & trimmed.endswith("]"), F.from_json(marked, T.ArrayType(element), STRICT))
+
+
+def array_from_parse(parsed: Column, element: T.DataType) -> Column:
+    """Elements of a parse with an end mark; null unless the text was exactly one array of such elements."""
+    last = F.try_element_at(parsed, F.lit(-1))
+    ended = last["_end"] == "1" if isinstance(element, T.StructType) else last == _END
+    return F.when(ended, F.slice(parsed, 1, F.size(parsed) - 1))
+
+
 def is_array_text(text: Column) -> Column:
     """True when the text is one complete JSON array (nothing before or after)."""
-    wrapped = F.from_json(
-        F.concat(F.lit('{"v":'), text, F.lit(',"_end":"1"}')),
-        T.StructType([T.StructField("v", T.StringType()), T.StructField("_end", T.StringType()),
-                      T.StructField("_corrupt_record", T.StringType())]),
-        {"columnNameOfCorruptRecord": "_corrupt_record", **STRICT},
-    )
-    return (F.coalesce(F.ltrim(text).startswith("["), F.lit(False))
-            & wrapped["_corrupt_record"].isNull() & wrapped["v"].isNotNull()
-            & F.coalesce(wrapped["_end"] == "1", F.lit(False)))
+    return array_from_parse(parse_array(text, T.StringType()), T.StringType()).isNotNull()
 
 
 def array_elements(text: Column) -> Column:
     """Elements of a JSON array as raw JSON texts (null unless ``text`` is an array)."""
-    return F.when(is_array_text(text), F.from_json(text, T.ArrayType(T.StringType())))
+    return array_from_parse(parse_array(text, T.StringType()), T.StringType())
 
 
 def counter(text: Column) -> Column:

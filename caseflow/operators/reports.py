@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseflow.functions.json import compute_once, counter, id_or_zero, object_from_array, parse_object_array, utf8_text
+from caseflow.functions.json import (array_elements, array_from_parse, compute_once, counter, id_or_zero, object_from_array,
+                                     parse_array, parse_object, parse_object_array, utf8_text)
 from caseflow.operators.sequence import global_rank, latest_by_key, with_previous
 
 COUNTERS = ["currentConfirmedCount", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
@@ -32,31 +33,19 @@ _REPORT = T.StructType([T.StructField(n, _STR) for n in
 _DAY = T.StructType([T.StructField(n, _STR) for n in ["dateId", *DAY_VALUES]])
 
 
-def _array_member(text: Column, element: T.DataType) -> Column:
-    """Parse text that must be exactly one JSON array (strict: no trailing text).
-
-    The parse appears twice in the expression; use :func:`with_array` to run it once.
-    """
-    wrapped = _wrapped_array(text, element)
-    return F.when(F.ltrim(text).startswith("[") & wrapped["_corrupt_record"].isNull(), wrapped["v"])
-
-
-def _wrapped_array(text: Column, element: T.DataType) -> Column:
-    return F.from_json(
-        F.concat(F.lit('{"v":'), text, F.lit("}")),
-        T.StructType([T.StructField("v", T.ArrayType(element)), T.StructField("_corrupt_record", _STR)]),
-        {"columnNameOfCorruptRecord": "_corrupt_record"},
-    )
-
-
 def with_array(df: DataFrame, text: str, element: T.DataType, out: str) -> DataFrame:
     """Add column ``out``: the JSON array held by column ``text`` (null unless exactly one array).
 
-    The text is parsed once per row.
+    The text is parsed once per row.  Only an array in which some element is no object is parsed again,
+    element by element: that one is null, and the others are as they should be.
     """
-    staged = compute_once(df.withColumn("_w", _wrapped_array(F.col(text), element)))
-    ok = F.coalesce(F.ltrim(F.col(text)).startswith("["), F.lit(False)) & F.col("_w._corrupt_record").isNull()
-    return staged.withColumn(out, F.when(ok, F.col("_w.v"))).drop("_w")
+    value = F.col(text)
+    staged = compute_once(df.withColumn("_w", parse_array(value, element)))
+    found = array_from_parse(F.col("_w"), element)
+    if isinstance(element, T.StructType):
+        marked = T.StructType([*element.fields, T.StructField("_end", T.StringType())])
+        found = F.coalesce(found, F.transform(array_elements(value), lambda e: parse_object(e, marked)))
+    return staged.withColumn(out, found).drop("_w")
 
 
 def classify_reports(envelope: DataFrame) -> DataFrame:

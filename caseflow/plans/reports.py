@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import reports as rp
-from caseflow.plans.results import upsert_result
+from caseflow.plans.results import quarantine, upsert_result
 from caseflow.sources.tables import read_report_messages
 
 DECODED_COLUMNS = ["partition", "offset", *rp.NAMES, *rp.COUNTERS, "locationId", "pid", "datetime",
                    "is_province", "history_days"]
+REJECT_COLUMNS = ["partition", "offset", "reason", "timestamp"]
 
 
 def _reports(spark: SparkSession, data_dir: str, dedupe: bool) -> DataFrame:
@@ -30,16 +31,19 @@ def _latest_days(spark, data_dir):
 
 
 def _counted_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded reports with ``history_days``; the history text is counted, then dropped before the
+    """All reports with ``history_days`` and ``reason``; the history text is counted, then dropped before the
     de-duplication shuffle, which therefore moves only compact rows."""
     classified = rp.with_history_days(rp.classify_reports(read_report_messages(spark, data_dir)))
-    compact = rp.distinct_messages(classified.drop("statisticsData"))
-    return compact.where(F.col("reason").isNull()).drop("reason")
+    return rp.distinct_messages(classified.drop("statisticsData"))
 
 
-def decoded_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every decodable report message, typed, with its kind and history length."""
-    return _counted_reports(spark, data_dir).select(*DECODED_COLUMNS)
+def decoded_reports(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Every decodable report message, typed, with its kind and history length.
+
+    The others are written to the folder ``rejects``, with a reason.
+    """
+    good = quarantine(spark, "reports", _counted_reports(spark, data_dir), REJECT_COLUMNS, rejects)
+    return good.select(*DECODED_COLUMNS)
 
 
 def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded province reports with their history length."""
-    return rp.province_reports(_counted_reports(spark, data_dir)).select(
+    return rp.province_reports(_counted_reports(spark, data_dir).where(F.col("reason").isNull())).select(
         "partition", "offset", "datetime", "locationId", "provinceName", "provinceShortName",
         *rp.COUNTERS, "history_days")
 

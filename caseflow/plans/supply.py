@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import offsets as off
 from caseflow.operators import supply as sp
-from caseflow.plans.results import upsert_result
+from caseflow.plans.results import quarantine, upsert_result
 from caseflow.sources.tables import SUPPLY_TOPIC, read_offsets, read_supply_messages
 
 LEDGER_GROUP = "supply-ledger"
 
 
-def decoded_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid movements: partition, offset, name, kind, quantity."""
-    return sp.decode_supply(read_supply_messages(spark, data_dir)).select(
-        "partition", "offset", "name", "kind", "quantity")
+def decoded_movements(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Valid movements: partition, offset, name, kind, quantity.
+
+    Invalid messages are written to the folder ``rejects``, with a reason.
+    """
+    classified = sp.distinct_messages(sp.classify_supply(read_supply_messages(spark, data_dir)))
+    good = quarantine(spark, "movements", classified, ["partition", "offset", "reason", "timestamp"], rejects)
+    return good.select("partition", "offset", "name", "kind", "quantity")
 
 
 def rejected_movements(spark: SparkSession, data_dir: str) -> DataFrame:

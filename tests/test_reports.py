@@ -105,3 +105,17 @@ def test_province_and_city_reports_split_the_decoded_rows(spark, data_root):
     assert p.join(c, ["partition", "offset"]).count() == 0
     distinct = env.select("partition", "offset").distinct().count()
     assert decoded.count() + rp.report_rejects(env).count() == distinct
+
+
+def test_damaged_histories_keep_their_good_days(spark):
+    histories = {'[{"dateId":1}, 7, {"dateId":"3","confirmedIncr":"4"}]': ["1", None, "3"], '[{"dateId":1},[1]]': ["1", None],
+                 ' [ {"dateId":1} , null ]\n': ["1", None], '[{"dateId":1}] junk': None, '[{"dateId":1}],"x":1': None, '[{"dateId":1}],[2]': None,
+                 '[{"dateId":1}]]': None, "[{'dateId':1}]": None, '{"dateId":1}': None, "[ ]": [], "[": None, "": None, "]": None}
+    env = envelope(spark, [(0, i, province(i + 1, "2020-03-02", 1, text)) for i, text in enumerate(histories)])
+    counted = {r.offset: r.history_days for r in rp.with_history_days(rp.decode_reports(env)).collect()}
+    assert [counted[i] for i in range(len(histories))] == [None if days is None else len(days) for days in histories.values()]
+    found = {}
+    for r in rp.explode_history(rp.province_reports(rp.decode_reports(env))).collect():
+        found.setdefault(r.offset, []).append(r.dateId)
+        assert r.confirmedIncr == (4 if r.dateId == "3" else 0)
+    assert found == {i: days for i, days in enumerate(histories.values()) if days}

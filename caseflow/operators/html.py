@@ -245,3 +245,31 @@ def selection_text(matches: DataFrame) -> DataFrame:
 def element_attributes(matches: DataFrame) -> DataFrame:
     """One row per attribute of each match: page_id, pos, name, value."""
     return matches.select("page_id", "pos", F.explode("attrs").alias("name", "value"))
+
+
+def notices(elements: DataFrame, item: str = "notice-item", panel: str = "notice-panel") -> DataFrame:
+    """Elements of class ``item`` inside one of class ``panel``, with their link, label, zone and date.
+
+    Each of these comes from the first fitting element inside the notice.  That is the next one in
+    document order, if it starts before the notice ends: two ordered passes over a page find it for
+    every notice, nested ones too, without pairing elements.  What is missing is null.
+    """
+    link = F.when(is_tag("a") & has_attr("href"), F.struct("pos", attr("href").alias("href")))
+    label = F.when(has_class("label"), F.struct("pos", "text", attr("data-zone").alias("zone")))
+    date = F.when(has_class("date"), F.struct("pos", "text"))
+    marked = elements.select(
+        "page_id", "pos", "end_pos", has_class(item).alias("_item"), F.when(has_class(panel), F.col("end_pos")).alias("_panel"),
+        attr("data-id").alias("data_id"), has_class("hot").alias("hot"), link.alias("_link"), label.alias("_label"), date.alias("_date"))
+    marked = marked.where(F.col("_item") | F.coalesce("_panel", "_link.pos", "_label.pos", "_date.pos").isNotNull())
+    before = Window.partitionBy("page_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("page_id").orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, -1)
+    found = marked.withColumn("_panel", F.max("_panel").over(before))
+    for name in ("_link", "_label", "_date"):
+        found = found.withColumn(name, F.last(name, ignorenulls=True).over(after))
+
+    def inside(name: str, field: str) -> Column:
+        return F.when(F.col(name)["pos"] <= F.col("end_pos"), F.col(name)[field])
+
+    return found.where(F.col("_item") & (F.col("_panel") >= F.col("pos"))).select(
+        "page_id", "pos", "data_id", "hot", inside("_link", "href").alias("href"), inside("_label", "text").alias("label"),
+        inside("_label", "zone").alias("zone"), inside("_date", "text").alias("notice_date"))

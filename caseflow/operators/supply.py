@@ -7,6 +7,8 @@ below zero.  Totals are 64-bit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,12 +36,13 @@ _MOVEMENT = T.StructType([
 ])
 
 
-def classify_supply(envelope: DataFrame) -> DataFrame:
+def classify_supply(envelope: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every message with ``name``, ``kind``, ``quantity`` and ``reason`` (null when valid).
 
     The reason is the first failing test: ``null_value``, ``not_json`` (also
     invalid UTF-8 or not an object), ``missing_name`` (absent or not a string),
-    ``unknown_kind``, ``missing_count`` (absent or null), ``bad_count``.
+    ``unknown_kind``, ``missing_count`` (absent or null), ``bad_count``.  ``keep`` names further columns
+    of the envelope to keep.
     """
     parsed = envelope.select("topic", "partition", "offset", "timestamp", "value",
                              parse_object_array(utf8_text(F.col("value")), _MOVEMENT).alias("_arr"))
@@ -58,7 +61,7 @@ def classify_supply(envelope: DataFrame) -> DataFrame:
                .when(count.isNull() | (variant_type(count) == "VOID"), "missing_count")
                .when(quantity.isNull(), "bad_count"))
     return compute_once(parsed.select(
-        "topic", "partition", "offset", "timestamp",
+        "topic", "partition", "offset", "timestamp", *keep,
         name.alias("name"), kind.alias("kind"), quantity.alias("quantity"), reason.alias("reason"),
     ))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import html as h
+from caseflow.plans.results import upsert_result
 from caseflow.sources.tables import read_pages
 
 NOTICE_PANEL = "notice-panel"
@@ -80,3 +81,11 @@ def label_text_per_page(spark: SparkSession, data_dir: str, token: str = "label"
 def panel_attributes(spark: SparkSession, data_dir: str, panel: str = NOTICE_PANEL) -> DataFrame:
     """Every attribute of the notice-panel elements."""
     return h.element_attributes(h.elements_by_class(_elements(spark, data_dir), panel))
+
+
+def notices_to_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """All notices of the landed pages, upserted into a table keyed by page and position."""
+    pages = read_pages(spark, data_dir)
+    found = h.notices(h.page_elements(pages)).join(pages.select("page_id", "url"), "page_id").select(
+        "page_id", "pos", "url", "data_id", "hot", "href", "label", "zone", "notice_date")
+    return upsert_result(spark, "notices", found, ["page_id", "pos"], target)

@@ -531,6 +531,33 @@ SELECT page_id, 'province', position, CAST(NULL AS INTEGER), locationId, CAST(((
 FROM with_history"""
 
 
+WEEKLY_GROWTH_SQL = _RH + """
+, dated AS (SELECT *, CAST(try_strptime(dateId, '%Y%m%d') AS DATE) AS day FROM latest_days WHERE regexp_full_match(dateId, '[0-9]{8}')),
+weeks AS (
+  SELECT a.locationId, a.dateId, a.provinceShortName,
+         CAST(coalesce(sum(b.confirmedIncr) FILTER (a.day - b.day < 7), 0) AS BIGINT) AS new_7d,
+         CAST(coalesce(sum(b.confirmedIncr) FILTER (a.day - b.day >= 7), 0) AS BIGINT) AS previous_7d
+  FROM dated a JOIN dated b ON a.locationId = b.locationId AND a.day - b.day BETWEEN 0 AND 13
+  GROUP BY ALL)
+SELECT *, CASE WHEN previous_7d > 0 THEN new_7d / previous_7d - 1 END AS growth FROM weeks"""
+
+MISSING_REPORTS_SQL = _RS + """
+, known AS (SELECT * FROM province_snapshot WHERE datetime IS NOT NULL AND locationId <> 0),
+missing AS (
+  SELECT d.datetime, l.locationId FROM (SELECT DISTINCT datetime FROM known) d, (SELECT DISTINCT locationId FROM known) l
+  EXCEPT SELECT datetime, locationId FROM known)
+SELECT m.datetime, m.locationId, k.provinceShortName, k.datetime AS last_datetime, k.confirmedCount AS last_confirmed
+FROM missing m ASOF LEFT JOIN known k ON m.locationId = k.locationId AND m.datetime > k.datetime"""
+
+RETRY_SUSPECTS_SQL = _S + """
+, sent AS (SELECT DISTINCT m."partition", m."offset", m.name, m.kind, m.quantity, s.value, s."timestamp" AS at
+           FROM movements m JOIN supply_messages s ON m."partition" = s."partition" AND m."offset" = s."offset")
+SELECT b."partition", b."offset", max(a."offset") AS original_offset, b.name, b.kind, b.quantity
+FROM sent b JOIN sent a ON a."partition" = b."partition" AND a.value = b.value AND a."offset" < b."offset"
+                       AND a.at BETWEEN b.at - INTERVAL 3 SECOND AND b.at
+GROUP BY ALL"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
@@ -590,4 +617,7 @@ def all_reference_sql() -> dict[str, str]:
         "province_snapshot_from_pages": SNAPSHOT_FROM_PAGES_SQL,
         "national_trend_from_pages": TREND_FROM_PAGES_SQL,
         "crawl_feed_to_report_messages": CRAWL_MESSAGES_SQL,
+        "province_weekly_growth": WEEKLY_GROWTH_SQL,
+        "missing_province_reports": MISSING_REPORTS_SQL,
+        "supply_retry_suspects": RETRY_SUSPECTS_SQL,
     }

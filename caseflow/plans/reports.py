@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import reports as rp
+from caseflow.operators import trends
 from caseflow.plans.results import quarantine, upsert_result
 from caseflow.sources.tables import read_report_messages
 
@@ -187,3 +188,18 @@ def imported_share_by_province(spark: SparkSession, data_dir: str, marker: str =
     snap = rp.province_snapshot(rp.province_reports(reports))
     totals = rp.imported_totals(rp.imported_cities(rp.city_snapshot_all(rp.city_reports(reports)), marker))
     return rp.imported_share(snap, totals)
+
+
+def province_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly new cases of each province for every day, and their growth over the week before."""
+    return trends.weekly_growth(_latest_days(spark, data_dir))
+
+
+def province_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases expected in the week after every day of each province's history."""
+    return trends.case_forecast(_latest_days(spark, data_dir))
+
+
+def missing_province_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provinces without a report on a crawl date, with their last known count."""
+    return trends.missing_reports(rp.province_snapshot(_provinces(spark, data_dir)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import offsets as off
 from caseflow.operators import supply as sp
+from caseflow.operators import supply_checks
 from caseflow.plans.results import quarantine, upsert_result
 from caseflow.sources.tables import SUPPLY_TOPIC, read_offsets, read_supply_messages
 
@@ -66,3 +67,13 @@ def ledger_after_saved_offsets(spark: SparkSession, data_dir: str, group: str =
     saved = off.saved_offsets(read_offsets(spark, data_dir), group, SUPPLY_TOPIC)
     rest = off.resume_from_offsets(read_supply_messages(spark, data_dir), saved)
     return sp.supply_ledger(sp.signed_movements(sp.decode_supply(rest)))
+
+
+def retry_suspects(spark: SparkSession, data_dir: str, seconds: int = supply_checks.RETRY_SECONDS) -> DataFrame:
+    """Movements that the ledger probably counts twice, because the producer sent them again."""
+    return supply_checks.retry_suspects(read_supply_messages(spark, data_dir), seconds)
+
+
+def item_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relief items whose ledger is split over several spellings of their name."""
+    return supply_checks.item_spellings(sp.signed_movements(sp.decode_supply(read_supply_messages(spark, data_dir))))

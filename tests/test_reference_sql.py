@@ -63,6 +63,9 @@ JOBS = {
     "province_snapshot_from_pages": ingest.province_snapshot_from_pages,
     "national_trend_from_pages": ingest.national_trend_from_pages,
     "crawl_feed_to_report_messages": ingest.crawl_feed_to_report_messages,
+    "province_weekly_growth": reports.province_weekly_growth,
+    "missing_province_reports": reports.missing_province_reports,
+    "supply_retry_suspects": supply.retry_suspects,
 }
 SQL = all_reference_sql()
 

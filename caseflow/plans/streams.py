@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import reports as rp
+from caseflow.operators.ingest import MESSAGE_COLUMNS
 from caseflow.session import scratch_path
-from caseflow.sources.tables import read_messages, table_path
+from caseflow.sources.tables import PAGES, read_messages, read_responses, stream_files, table_path
+from caseflow.streaming.crawl_job import CrawlTopic, start_crawl_job
 from caseflow.streaming.report_job import ALL_REPORTS, ReportTables, start_report_job
 from caseflow.streaming.supply_job import LedgerTables, start_ledger_job
 
@@ -40,6 +42,15 @@ def run_ledger_job(spark: SparkSession, source: str, root: str,
     return tables
 
 
+def run_crawl_job(spark: SparkSession, pages: str, responses: DataFrame, root: str, n: int = 3,
+                  max_files_per_trigger: int | None = None) -> CrawlTopic:
+    """Publish every page landed at ``pages`` and wait for it."""
+    topic = CrawlTopic(spark, f"{root}/topics")
+    stream = stream_files(spark, pages, PAGES, max_files_per_trigger)
+    start_crawl_job(stream, responses, topic, f"{root}/checkpoint", n, AVAILABLE_NOW).awaitTermination()
+    return topic
+
+
 def _root(spark, name):
     return scratch_path(spark, "streams", name)
 
@@ -93,3 +104,9 @@ def supply_stream_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole ledger job over the supply stream; returns the ledger table."""
     tables = run_ledger_job(spark, table_path(data_dir, "supply_messages"), _root(spark, "ledger"))
     return tables.ledger.read()
+
+
+def crawl_stream_to_report_topic(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Whole crawl job over the stream of landed pages; returns the messages on the topic."""
+    topic = run_crawl_job(spark, table_path(data_dir, "feed_pages"), read_responses(spark, data_dir), _root(spark, "crawl"), n)
+    return topic.messages.read().select(*MESSAGE_COLUMNS)

@@ -97,7 +97,12 @@ def read_messages(spark: SparkSession, source: str, topic: str | None = None,
         return reader.format("kafka").options(**opts).load()
     if not stream:
         return spark.read.schema(ENVELOPE).parquet(source)
-    reader = spark.readStream.schema(ENVELOPE)
+    return stream_files(spark, source, ENVELOPE, max_files_per_trigger)
+
+
+def stream_files(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files as a stream: those that land in a folder, or a single one."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, source):

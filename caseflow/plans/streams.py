@@ -103,7 +103,7 @@ def print_reports_console(spark: SparkSession, data_dir: str) -> DataFrame:
 def supply_stream_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole ledger job over the supply stream; returns the ledger table."""
     tables = run_ledger_job(spark, table_path(data_dir, "supply_messages"), _root(spark, "ledger"))
-    return tables.ledger.read()
+    return tables.totals()
 
 
 def crawl_stream_to_report_topic(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

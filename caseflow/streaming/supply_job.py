@@ -2,12 +2,10 @@
 
 Two streaming queries share the source:
 
-* the ledger query drops re-landed copies (state keyed by topic, partition and
-  offset), signs each valid movement and keeps six running sums per item as
-  Spark streaming state; in update mode each batch emits only the items it
-  touched, with absolute totals, which are upserted into the ledger table.
-  Offsets and state are checkpointed together, so a restart neither loses nor
-  double counts a movement, and a replayed batch rewrites the same totals;
+* the ledger query drops re-landed copies by the intervals of offsets seen so far, signs each valid
+  movement and adds a batch's sums per item to the ledger table.  Each item keeps its totals before
+  its last batch, so a replayed batch is added to those and changes nothing.  Offsets and
+  intervals are checkpointed together: a restart neither loses nor double counts a movement;
 * the audit query quarantines invalid messages and records, after every batch,
   each partition's next offset.  Recovery never reads this record: the
   checkpoint is the source of truth.
@@ -23,10 +21,13 @@ from caseflow.operators import offsets as off
 from caseflow.operators import supply as sp
 from caseflow.sources.keyed_table import KeyedTable
 from caseflow.sources.tables import OFFSETS
+from caseflow.streaming.seen_offsets import first_seen
 from caseflow.streaming.tables import semi_join
 
-LEDGER_SCHEMA = T.StructType([T.StructField("name", T.StringType())] +
-                             [T.StructField(c, T.LongType()) for c in sp.TOTAL_COLUMNS])
+_TOTALS = [T.StructField(c, T.LongType()) for c in sp.TOTAL_COLUMNS]
+#: Totals of an item after its last ``batch`` of movements, and ``before`` it.
+LEDGER_SCHEMA = T.StructType([T.StructField("name", T.StringType()), *_TOTALS, T.StructField("batch", T.LongType()),
+                              T.StructField("before", T.StructType(_TOTALS))])
 REJECT_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("reason", T.StringType()), T.StructField("timestamp", T.TimestampType()),
@@ -40,20 +41,28 @@ class LedgerTables:
         self.rejects = KeyedTable(spark, f"{root}/supply_rejects", ["partition", "offset"], REJECT_SCHEMA)
         self.offsets = KeyedTable(spark, f"{root}/offsets", off.OFFSET_KEYS, OFFSETS)
 
+    def totals(self) -> DataFrame:
+        """The ledger: six totals per item."""
+        return self.ledger.read().select("name", *sp.TOTAL_COLUMNS)
 
-def ledger_updates(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: running totals of the items touched by each batch."""
-    moves = sp.decode_supply(stream, dedupe=True)
-    return sp.supply_ledger(sp.signed_movements(moves))
 
+def new_movements(stream: DataFrame) -> DataFrame:
+    """Valid movements of a stream, copies of a message once; invalid ones leave no gap among the offsets seen."""
+    return first_seen(sp.classify_supply(stream)).where(F.col("reason").isNull()).drop("reason")
 
-def write_ledger(table: KeyedTable, totals: DataFrame) -> None:
-    """Upsert a batch's totals; the upsert reads them twice, the running sums are computed once."""
-    totals = totals.persist()
+
+def add_to_ledger(table: KeyedTable, moves: DataFrame, batch_id: int) -> None:
+    """Add a batch's movements to the totals of their items; the same batch again replaces what it added."""
+    sums = sp.supply_ledger(sp.signed_movements(moves)).persist()  # the steps below read it several times
     try:
-        table.upsert(totals)
+        known = semi_join(table.read(), sums.select("name"), ["name"]).select(
+            "name", F.when(F.col("batch") == batch_id, F.col("before")).otherwise(F.struct(*sp.TOTAL_COLUMNS)).alias("known"))
+        before = [F.coalesce(F.col("known")[c], F.lit(0)).alias(c) for c in sp.TOTAL_COLUMNS]
+        table.upsert(sums.join(known, "name", "left").select(
+            "name", *[(F.col(c) + b).alias(c) for c, b in zip(sp.TOTAL_COLUMNS, before)],
+            F.lit(batch_id).cast("long").alias("batch"), F.struct(*before).alias("before")))
     finally:
-        totals.unpersist()
+        sums.unpersist()
 
 
 class AuditWriter:
@@ -72,8 +81,7 @@ def start_ledger_job(spark: SparkSession, stream: DataFrame, tables: LedgerTable
                      group: str = "supply-ledger", trigger: dict | None = None):
     """Start both queries; returns (ledger query, audit query)."""
     trig = trigger or {"processingTime": "5 seconds"}
-    ledger_q = (ledger_updates(stream).writeStream.outputMode("update")
-                .foreachBatch(lambda df, _bid: write_ledger(tables.ledger, df))
+    ledger_q = (new_movements(stream).writeStream.foreachBatch(lambda moves, batch: add_to_ledger(tables.ledger, moves, batch))
                 .option("checkpointLocation", f"{checkpoint}/ledger").trigger(**trig).start())
     audit_q = (stream.writeStream.foreachBatch(AuditWriter(tables, group))
                .option("checkpointLocation", f"{checkpoint}/audit").trigger(**trig).start())

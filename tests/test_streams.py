@@ -1,11 +1,14 @@
 """Stream jobs end equal to the batch reports, across restarts and replayed batches."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from caseflow.operators import reports as rp
 from caseflow.operators import supply as sp
 from caseflow.plans.streams import run_ledger_job, run_report_job
 from caseflow.streaming.report_job import ReportBatchWriter, ReportTables
+from caseflow.streaming.seen_offsets import add_offsets
+from caseflow.streaming.supply_job import LedgerTables, add_to_ledger
 from compare import normalized_rows
 
 
@@ -70,5 +73,26 @@ def test_ledger_stream_equals_batch_across_a_restart(spark, data_root, workdir):
     _land(env.where(F.col("offset") >= 500), src, [800])
     tables = run_ledger_job(spark, src, f"{workdir}/job", max_files_per_trigger=1)
     batch = sp.supply_ledger(sp.signed_movements(sp.decode_supply(env)))
-    assert _same(tables.ledger.read(), batch)
+    assert _same(tables.totals(), batch)
     assert tables.rejects.read().count() == sp.supply_rejects(env).count()
+
+
+def test_replaying_a_ledger_batch_changes_nothing(spark, data_root, workdir):
+    moves = sp.decode_supply(spark.read.parquet(f"{data_root}/sf0.001/supply_messages.parquet")).persist()
+    tables = LedgerTables(spark, workdir)
+    for batch, rows in ((0, "offset < 300"), (1, "offset between 300 and 600"), (1, "offset between 300 and 600"), (2, "offset > 600"), (2, "offset > 600")):
+        add_to_ledger(tables.ledger, moves.where(rows), batch)
+    assert _same(tables.totals(), sp.supply_ledger(sp.signed_movements(moves)))
+
+
+def test_seen_offsets_grow_with_gaps_only():
+    rng = np.random.default_rng(2)
+    starts = ends = np.zeros(0, np.int64)
+    seen = set()
+    offsets = rng.permutation(np.delete(np.arange(5000), [7, 8, 4000]))
+    for part in [*np.array_split(offsets, 40), offsets[:900], np.zeros(0, np.int64), np.array([8, 8, 3])]:
+        new, starts, ends = add_offsets(starts, ends, part)
+        for offset, is_new in zip(part.tolist(), new):
+            assert is_new == (offset not in seen)
+            seen.add(offset)
+    assert list(zip(starts, ends)) == [(0, 7), (8, 4000), (4001, 5000)]

@@ -10,7 +10,9 @@ Each micro-batch is decoded once and persisted, then:
    and upserted into the national summary, the national trend and the
    imported totals; the imported ranking is re-emitted whole; the city report of
    one province is upserted from the merged city rows;
-4. the next offset of every partition seen is saved, after the tables.
+4. the next offset of every partition seen is saved, after the tables;
+5. the versions that all tables have now are recorded as one, and only those are read from outside.
+   So no table is ever seen newer than another, not even after a crash between two writes.
 
 Every step writes absolute values keyed by their table key, so a replayed batch
 or a restart from the checkpoint leaves the same tables.  There is no
@@ -77,18 +79,37 @@ KEYS = {
 }
 
 
+#: Parts of the tables that a batch rewrites: its crawl dates, and the ranges of offsets it has rejects in.
+PARTITIONS = {"province_snapshot": "datetime", "city_snapshot_all": "datetime", "report_rejects": "shiftright(offset, 20)"}
+_VERSIONS = _schema([("table", _S), ("version", _L)])
+
+
 class ReportTables:
-    """The keyed tables of the report job, below one folder."""
+    """The keyed tables of the report job, below one folder; they change together, once a batch."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root.rstrip("/")
-        self.tables = {name: KeyedTable(spark, f"{self.root}/{name}", KEYS[name], SCHEMAS[name]) for name in SCHEMAS}
+        self.spark, self.root = spark, root.rstrip("/")
+        self.tables = {name: KeyedTable(spark, f"{self.root}/{name}", KEYS[name], SCHEMAS[name],
+                                        F.expr(PARTITIONS[name]) if name in PARTITIONS else None) for name in SCHEMAS}
+        self._released = KeyedTable(spark, f"{self.root}/released", ["table"], _VERSIONS)
 
     def __getitem__(self, name: str) -> KeyedTable:
+        """The table as the job writes it, with what a batch has not released yet."""
         return self.tables[name]
 
+    def release(self) -> None:
+        """Let readers see the tables as they are now."""
+        versions = [(name, table.current_version()) for name, table in self.tables.items()]
+        self._released.replace(self.spark.createDataFrame(versions, _VERSIONS).coalesce(1))
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """All tables after the same batch."""
+        versions = {row["table"]: row["version"] for row in self._released.read().collect()}
+        return {name: table.read(as_of=versions.get(name, 0)) for name, table in self.tables.items()}
+
     def read(self, name: str) -> DataFrame:
-        return self.tables[name].read()
+        """One table after the newest batch that all of them have."""
+        return self.read_all()[name]
 
 
 class ReportBatchWriter:
@@ -128,7 +149,7 @@ class ReportBatchWriter:
             merge_latest(t["province_snapshot"], new_p, rp.LATEST)
             if self._wants("summary"):
                 dates = touched(new_p, ["datetime"])
-                snap = semi_join(t.read("province_snapshot"), dates, ["datetime"])
+                snap = semi_join(t["province_snapshot"].read_near(dates), dates, ["datetime"])
                 t["national_summary"].upsert(rp.national_summary(snap))
 
         if self._wants("history", "trend"):
@@ -136,7 +157,7 @@ class ReportBatchWriter:
             merge_latest(t["province_history"], days, rp.LATEST)
             if self._wants("trend"):
                 day_ids = touched(days, ["dateId"])
-                kept = semi_join(t.read("province_history"), day_ids, ["dateId"])
+                kept = semi_join(t["province_history"].read(), day_ids, ["dateId"])
                 t["national_trend"].upsert(rp.national_trend(kept))
 
         if self._wants("city", "imported", "ranking", "city_report"):
@@ -149,16 +170,17 @@ class ReportBatchWriter:
                     merged.where(F.col("provinceShortName") == F.lit(self.province)).drop(*rp.LATEST))
             if self._wants("imported", "ranking"):
                 dates = touched(rp.imported_cities(new_c, self.marker), ["datetime"])
-                imported = rp.imported_cities(semi_join(t.read("city_snapshot_all"), dates, ["datetime"]),
+                imported = rp.imported_cities(semi_join(t["city_snapshot_all"].read_near(dates), dates, ["datetime"]),
                                               self.marker)
                 t["imported_totals"].upsert(rp.imported_totals(imported))
                 if self._wants("ranking"):
-                    t["imported_ranking"].replace(rp.imported_ranking(t.read("imported_totals")))
+                    t["imported_ranking"].replace(rp.imported_ranking(t["imported_totals"].read()))
 
         seen = off.next_offsets(batch, self.group)
-        stored = t.read("offsets")
+        stored = t["offsets"].read()
         prior = semi_join(stored, seen.select(*off.OFFSET_KEYS), off.OFFSET_KEYS)
         t["offsets"].upsert(seen.unionByName(prior).groupBy(*off.OFFSET_KEYS).agg(F.max("offset").alias("offset")))
+        t.release()
 
         if self.console:
             for name in ("national_summary", "province_snapshot", "national_trend", "imported_ranking",

@@ -27,7 +27,7 @@ def merge_latest(table: KeyedTable, new_rows: DataFrame, order: Sequence[str]) -
     """
     keys = table.keys
     new_latest = latest_by_key(new_rows, keys, order)
-    old = semi_join(table.read(), touched(new_latest, keys), keys)
+    old = semi_join(table.read_near(new_latest), touched(new_latest, keys), keys)
     updates = latest_by_key(old.unionByName(new_latest.select(*old.columns)), keys, order)
     table.upsert(updates)
     return updates

@@ -84,3 +84,25 @@ def test_only_whole_strict_json_objects_parse(spark):
     assert [r.i for r in df.where(parse_object(F.col("t"), schema).isNotNull()).collect()] == [0]
     arrays = spark.createDataFrame([(0, "[1]"), (1, "[1]}catch(e){z=[]"), (2, "['x']")], "i int, t string")
     assert [r.i for r in arrays.where(is_array_text(F.col("t"))).collect()] == [0]
+
+
+def test_upsert_rewrites_only_the_parts_it_touches(spark, workdir):
+    schema = T.StructType([T.StructField("day", T.StringType()), T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(spark, f"{workdir}/dated", ["day", "k"], schema, F.col("day"))
+    expected = {}
+
+    def upsert(rows):
+        expected.update({r[:2]: r for r in rows})
+        table.upsert(spark.createDataFrame(rows, schema))
+        assert {tuple(r) for r in table.read().collect()} == set(expected.values())
+
+    upsert([("2020-03-01", i, i) for i in range(9)] + [("2020-03-02", i, i) for i in range(9)] + [(None, 1, 1)])
+    files = {day: set(table.read().where(F.col("day") == day).inputFiles()) for day in ("2020-03-01", "2020-03-02")}
+    upsert([("2020-03-02", 3, 33), ("2020-03-03", 1, 1)])
+    upsert([(None, 1, 2), (None, 2, 2)])
+    left = {f for f in table.read().inputFiles() if "part=2020-03-01" in f}
+    assert left and left <= files["2020-03-01"]
+    assert {name for name in os.listdir(f"{workdir}/dated/p000002") if name.startswith("part=")} == {"part=2020-03-02", "part=2020-03-03"}
+    assert table.read(as_of=1).count() == 19
+    table.replace(spark.createDataFrame([("2020-03-09", 1, 1)], schema))
+    assert [tuple(r) for r in table.read().collect()] == [("2020-03-09", 1, 1)]

@@ -1,6 +1,7 @@
 """Stream jobs end equal to the batch reports, across restarts and replayed batches."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from caseflow.operators import reports as rp
@@ -96,3 +97,23 @@ def test_seen_offsets_grow_with_gaps_only():
             assert is_new == (offset not in seen)
             seen.add(offset)
     assert list(zip(starts, ends)) == [(0, 7), (8, 4000), (4001, 5000)]
+
+
+def test_tables_change_together_after_a_crash_between_writes(spark, data_root, workdir, monkeypatch):
+    env = spark.read.parquet(f"{data_root}/sf0.001/report_messages.parquet")
+    tables = ReportTables(spark, workdir)
+    writer = ReportBatchWriter(tables, {"province", "summary"})
+    writer(env.where(F.col("offset") < 80), 0)
+
+    def consistent():
+        seen = tables.read_all()
+        return _same(seen["national_summary"], rp.national_summary(seen["province_snapshot"]))
+
+    before = tables.read("province_snapshot").collect()
+    with monkeypatch.context() as patch:
+        patch.setattr(tables["national_summary"], "upsert", lambda rows: 1 / 0)  # after the snapshot, before the summary
+        with pytest.raises(ZeroDivisionError):
+            writer(env.where(F.col("offset") >= 80), 1)
+    assert consistent() and sorted(tables.read("province_snapshot").collect()) == sorted(before)
+    writer(env.where(F.col("offset") >= 80), 1)
+    assert consistent() and tables.read("province_snapshot").count() > len(before)

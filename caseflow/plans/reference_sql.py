@@ -558,6 +558,10 @@ FROM sent b JOIN sent a ON a."partition" = b."partition" AND a.value = b.value A
 GROUP BY ALL"""
 
 
+LEDGER_BY_PARTITION_SQL = _S + f"""
+SELECT "partition", name, {_LEDGER_SUMS} FROM signed_stock GROUP BY ALL"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
@@ -620,4 +624,5 @@ def all_reference_sql() -> dict[str, str]:
         "province_weekly_growth": WEEKLY_GROWTH_SQL,
         "missing_province_reports": MISSING_REPORTS_SQL,
         "supply_retry_suspects": RETRY_SUSPECTS_SQL,
+        "supply_ledger_by_partition": LEDGER_BY_PARTITION_SQL,
     }

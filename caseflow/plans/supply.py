@@ -77,3 +77,9 @@ def retry_suspects(spark: SparkSession, data_dir: str, seconds: int = supply_che
 def item_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relief items whose ledger is split over several spellings of their name."""
     return supply_checks.item_spellings(sp.signed_movements(sp.decode_supply(read_supply_messages(spark, data_dir))))
+
+
+def ledger_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger totals per item and topic partition."""
+    signed = sp.signed_movements(sp.decode_supply(read_supply_messages(spark, data_dir)))
+    return sp.supply_ledger(signed, ("partition", "name"))

@@ -66,6 +66,7 @@ JOBS = {
     "province_weekly_growth": reports.province_weekly_growth,
     "missing_province_reports": reports.missing_province_reports,
     "supply_retry_suspects": supply.retry_suspects,
+    "supply_ledger_by_partition": supply.ledger_by_partition,
 }
 SQL = all_reference_sql()
 

@@ -43,8 +43,13 @@ def test_patterns_find_what_their_definition_says(spark):
 
 def test_tokens_in_a_labelled_format_are_found_without_their_label(spark):
     rng = random.Random(1)
-    key = lambda: "sk_" + "".join(rng.choices(string.ascii_letters + string.digits, k=29))
-    word = lambda: "".join(rng.choices(["ver", "ein", "heit", "lich", "ung", "der", "keit"], k=6))
+
+    def key():
+        return "sk_" + "".join(rng.choices(string.ascii_letters + string.digits, k=29))
+
+    def word():
+        return "".join(rng.choices(["ver", "ein", "heit", "lich", "ung", "der", "keit"], k=6))
+
     rows = [(i, f"Set api_key = {key()} before {word()} and {word()}") for i in range(600)]
     rows += [(1000 + i, f"{word()} {key()} {word()} 4{rng.randrange(10 ** 15):015d}") for i in range(50)]
     got = _report(spark, rows)

@@ -104,17 +104,18 @@ def city_reports(reports: DataFrame) -> DataFrame:
     return reports.where(~F.col("is_province"))
 
 
-def explode_history(provinces: DataFrame) -> DataFrame:
+def explode_history(provinces: DataFrame, keep: Sequence[str] = (), place: str | None = None) -> DataFrame:
     """One row per province report and day of its history.
 
-    Days take ``locationId`` and ``provinceShortName`` from their report.
+    Days take ``locationId``, ``provinceShortName`` and the columns named by ``keep`` from their report;
+    ``place`` may name a column for the day's place in the history.
     """
-    staged = with_array(provinces.select("partition", "offset", "locationId", "provinceShortName", "statisticsData"),
-                        "statisticsData", _DAY, "_days")
-    exploded = staged.select("partition", "offset", "locationId", "provinceShortName", F.explode("_days").alias("d"))
-    return exploded.select("partition", "offset", "locationId", "provinceShortName",
-                           F.col("d.dateId").alias("dateId"),
-                           *[counter(F.col("d")[v]).alias(v) for v in DAY_VALUES])
+    own = ["partition", "offset", "locationId", "provinceShortName", *keep]
+    staged = with_array(provinces.select(*own, "statisticsData"), "statisticsData", _DAY, "_days")
+    exploded = staged.select(*own, F.posexplode("_days").alias("_place", "d"))
+    return exploded.select(*own, F.col("d.dateId").alias("dateId"),
+                           *[counter(F.col("d")[v]).alias(v) for v in DAY_VALUES],
+                           *([F.col("_place").alias(place)] if place else []))
 
 
 def latest_history(days: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@
 * :func:`global_rank` numbers rows in one total order without a single-task
   window: ranges of the order are written to shared storage, and each range adds
   its own row numbers to the sizes of the ranges before it.
+* :func:`running_sum` and :func:`next_present` look back or ahead over all rows of a key in the same
+  way: inside a range with a window, beyond it by one summary row per key and range.
 """
 
 from __future__ import annotations
@@ -59,19 +61,57 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence
                .drop("_bucket", "_in_bucket", "_before"))
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
-                num_partitions: int | None = None) -> DataFrame:
-    """Add a 1-based position of each row in the total order ``order``.
+def in_ranges(df: DataFrame, order: Sequence[Column | str], num_partitions: int | None = None) -> DataFrame:
+    """``df`` dealt out by ranges of ``order``, numbered by the column ``_range``.
 
-    ``order`` must be a total order (ties broken by the caller).  The rows are written once,
-    dealt out by ranges of the order: sizes and positions then speak of the same ranges,
+    The rows are written once: all that is computed from them then speaks of the same ranges,
     which a second run of the shuffle would cut elsewhere.
     """
     ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     tagged = ranged.withColumn("_range", F.spark_partition_id())
     path = scratch_path(df.sparkSession, "ranges")
     tagged.write.parquet(path)
-    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
+    return df.sparkSession.read.schema(tagged.schema).parquet(path)
+
+
+def running_sum(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of ``value`` over the key's rows up to and including each row.
+
+    ``ranged`` comes from :func:`in_ranges` by ``keys`` and ``order``, which together give every row
+    its own place.  Keys must not be null.
+    """
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy(*keys, "_range").agg(F.sum(value).alias("_sum"))
+                    .select(*keys, "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start")))
+    within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranged.withColumn("_within", F.sum(value).over(within)).join(starts, [*keys, "_range"])
+                  .withColumn(name, (F.col("_start") + F.col("_within")).cast("bigint")).drop("_start", "_within"))
+
+
+def next_present(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Fill nulls in ``cols`` with the key's next value that is not null; null if none follows.
+
+    ``ranged``, ``keys`` and ``order`` are as in :func:`running_sum`.
+    """
+    place = F.struct(*order)
+    firsts = ranged.groupBy(*keys, "_range").agg(
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), place)).alias(f"_first_{c}") for c in cols])
+    # both windows run backwards, so that each row only looks at what was read already
+    after = Window.partitionBy(*keys).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    later = firsts.select(*keys, "_range", *[F.last(f"_first_{c}", ignorenulls=True).over(after).alias(f"_later_{c}") for c in cols])
+    within = (Window.partitionBy(*keys, "_range").orderBy(*[F.desc(c) for c in order])
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    filled = ranged.withColumns({c: F.last(c, ignorenulls=True).over(within) for c in cols}).join(later, [*keys, "_range"])
+    return filled.withColumns({c: F.coalesce(c, f"_later_{c}") for c in cols}).drop(*[f"_later_{c}" for c in cols])
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
+                num_partitions: int | None = None) -> DataFrame:
+    """Add a 1-based position of each row in the total order ``order``.
+
+    ``order`` must be a total order (ties broken by the caller).
+    """
+    tagged = in_ranges(df, order, num_partitions)
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # a row for each range
     starts = (tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
                     .select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.operators import offsets as off
+from caseflow.operators import report_versions
+from caseflow.operators import reports as rp
 from caseflow.plans import reports, supply
 from caseflow.session import scratch_path
 from caseflow.sources.keyed_table import KeyedTable
@@ -32,33 +35,63 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commit_supply_offsets(spark: SparkSession, data_dir: str, group: str = LEDGER_GROUP,
-                          target: str | None = None) -> DataFrame:
-    """The offsets table after saving the ledger group's next offset for every supply partition.
+                          target: str | None = None, ledger: str | None = None) -> DataFrame:
+    """The offsets table ``target`` after saving the ledger group's next offset for every supply partition.
 
-    The ledger is written first: if that fails, the saved offsets stay as they were.
+    The table ``ledger`` is written first: if that fails, the saved offsets stay as they were.
     """
-    supply.ledger(spark, data_dir)
-    return _commit_into_table(spark, data_dir, read_supply_messages(spark, data_dir), group, "supply_offsets", target)
+    supply.ledger(spark, data_dir, ledger)
+    table = _offsets_table(spark, data_dir, "supply_offsets", target)
+    table.upsert(off.next_offsets(read_supply_messages(spark, data_dir), group))
+    return table.read()
 
 
 def report_offset_commits(spark: SparkSession, data_dir: str, group: str = REPORT_GROUP,
-                          target: str | None = None) -> DataFrame:
-    """The offsets table after saving the report group's next offset for every report partition.
+                          target: str | None = None, board: str | None = None) -> DataFrame:
+    """The offsets table ``target`` after saving the report group's next offset for every report partition.
 
-    The five reports are written first: if one fails, the saved offsets stay as they were.
+    The five reports are written first, below the folder ``board``: if one fails, the saved offsets stay as they were.
     """
-    for report in (reports.national_summary, reports.province_snapshot, reports.national_trend,
-                   reports.imported_ranking, reports.city_snapshot):
-        report(spark, data_dir)
-    return _commit_into_table(spark, data_dir, read_report_messages(spark, data_dir), group, "report_offsets", target)
+    reports.write_board(spark, data_dir, board)
+    table = _offsets_table(spark, data_dir, "report_offsets", target)
+    table.upsert(off.next_offsets(read_report_messages(spark, data_dir), group))
+    return table.read()
 
 
-def _commit_into_table(spark, data_dir, messages, group, name, target=None):
-    """Copy the saved offsets into a keyed table, then upsert the group's next offsets."""
+def _offsets_table(spark: SparkSession, data_dir: str, name: str, target: str | None) -> KeyedTable:
+    """The keyed table of saved offsets; a new one begins with the landed offsets."""
     table = KeyedTable(spark, target or scratch_path(spark, "tables", name), off.OFFSET_KEYS, OFFSETS)
-    table.replace(read_offsets(spark, data_dir))
-    table.upsert(off.next_offsets(messages, group))
-    return table.read()
+    if not table.current_version():
+        table.replace(read_offsets(spark, data_dir))
+    return table
+
+
+def report_catch_up(spark: SparkSession, data_dir: str, group: str = REPORT_GROUP,
+                    target: str | None = None, offsets: str | None = None) -> DataFrame:
+    """Bring the province snapshot from the group's saved offsets up to date; returns what changed.
+
+    The snapshot table ``target`` is kept by crawl date, and only dates with changes are written.  The
+    group's next offsets are saved after that, so a run that breaks off is simply repeated.
+    """
+    saved = _offsets_table(spark, data_dir, "catch_up_offsets", offsets)
+    messages = read_report_messages(spark, data_dir)
+    upto = off.next_offsets(messages, group)
+    provinces = rp.province_reports(reports.stored_reports(spark, data_dir))
+    versions = report_versions.snapshot_versions(provinces, saved.read().where(F.col("groupid") == group))
+    path = scratch_path(spark, "snapshot_versions")
+    versions.write.parquet(path)
+    versions = spark.read.schema(versions.schema).parquet(path)
+
+    columns = ["datetime", "locationId", *report_versions.SNAPSHOT_VALUES]
+    before = versions.where(F.col("saved").isNotNull()).select("datetime", "locationId", "saved.*")
+    table = KeyedTable(spark, target or scratch_path(spark, "tables", "caught_up_snapshot"), ["datetime", "locationId"],
+                       before.schema, F.col("datetime"))
+    if not table.current_version():
+        table.replace(before)
+    changes = report_versions.snapshot_changes(versions)
+    table.upsert(changes.select(*columns))
+    saved.upsert(upto)
+    return changes
 
 
 def saved_offsets_for_group(spark: SparkSession, data_dir: str, group: str = LEDGER_GROUP,

@@ -562,6 +562,77 @@ LEDGER_BY_PARTITION_SQL = _S + f"""
 SELECT "partition", name, {_LEDGER_SUMS} FROM signed_stock GROUP BY ALL"""
 
 
+HISTORY_REVISIONS_SQL = _RH + f"""
+, versions AS (
+  SELECT "partition", "offset", locationId, dateId, {', '.join(DAY_VALUES)},
+         lag("offset") OVER w AS previous_offset, {', '.join(f'lag({v}) OVER w AS previous_{v}' for v in DAY_VALUES)}
+  FROM history_days WHERE dateId IS NOT NULL WINDOW w AS (PARTITION BY "partition", locationId, dateId ORDER BY "offset"))
+SELECT "partition", "offset", locationId, dateId, previous_offset, {', '.join(f'{v}, previous_{v}' for v in DAY_VALUES)}
+FROM versions WHERE previous_offset IS NOT NULL AND ({' OR '.join(f'{v} <> previous_{v}' for v in DAY_VALUES)})"""
+
+_TREND_VALUES = ["confirmedIncr", "confirmedCount", "suspectedCountIncr", "suspectedCount", "curedCount", "deadCount"]
+TREND_AS_KNOWN_SQL = _RH + f"""
+, crawled AS (
+  SELECT h.*, p.datetime AS crawl FROM history_days h JOIN provinces p ON h."partition" = p."partition" AND h."offset" = p."offset"
+  WHERE h.dateId IS NOT NULL),
+known AS (
+  SELECT d.datetime, c.* FROM (SELECT DISTINCT datetime FROM provinces WHERE datetime IS NOT NULL) d JOIN crawled c ON c.crawl <= d.datetime
+  QUALIFY row_number() OVER (PARTITION BY d.datetime, c.locationId, c.dateId ORDER BY c."offset" DESC, c."partition" DESC) = 1)
+SELECT datetime, dateId, CAST(count(*) AS BIGINT) AS n_provinces, {', '.join(f'CAST(sum({v}) AS BIGINT) AS {v}' for v in _TREND_VALUES)}
+FROM known GROUP BY ALL"""
+
+COMPACT_TOPIC_SQL = _RH + """
+, needed AS (
+  (SELECT "partition", "offset" FROM provinces
+   QUALIFY row_number() OVER (PARTITION BY datetime, locationId ORDER BY "offset" DESC, "partition" DESC) = 1)
+  UNION (SELECT "partition", "offset" FROM cities WHERE cityName IS NOT NULL
+   QUALIFY row_number() OVER (PARTITION BY datetime, provinceShortName, cityName ORDER BY "offset" DESC, "partition" DESC) = 1)
+  UNION SELECT "partition", "offset" FROM latest_days)
+SELECT "partition", "offset", key, value, topic, "timestamp" FROM report_messages
+SEMI JOIN needed USING ("partition", "offset")
+QUALIFY row_number() OVER (PARTITION BY "partition", "offset") = 1"""
+
+_SNAPSHOT_VALUES = ["provinceShortName", *COUNTERS]
+REPORT_CATCH_UP_SQL = _R + f"""
+, now AS (
+  SELECT * FROM provinces
+  QUALIFY row_number() OVER (PARTITION BY datetime, locationId ORDER BY "offset" DESC, "partition" DESC) = 1),
+saved AS (
+  SELECT p.* FROM provinces p JOIN consumer_offsets o ON p."partition" = o."partition" AND p."offset" < o."offset"
+                                AND o.topic = 'outbreak_reports' AND o.groupid = 'report-board'
+  QUALIFY row_number() OVER (PARTITION BY p.datetime, p.locationId ORDER BY p."offset" DESC, p."partition" DESC) = 1)
+SELECT n.datetime, n.locationId, CASE WHEN s."offset" IS NULL THEN 'insert' ELSE 'update' END AS change,
+       {', '.join(f'n.{v}, s.{v} AS previous_{v}' for v in _SNAPSHOT_VALUES)}
+FROM now n LEFT JOIN saved s ON n.datetime IS NOT DISTINCT FROM s.datetime AND n.locationId = s.locationId
+WHERE s."offset" IS NULL OR {' OR '.join(f'n.{v} IS DISTINCT FROM s.{v}' for v in _SNAPSHOT_VALUES)}"""
+
+LOT_TRACING_SQL = _S + """
+, units AS (
+  SELECT *, kind IN ('采购', '下拨', '捐赠') AS incoming,
+         sum(quantity) OVER (PARTITION BY name, kind IN ('采购', '下拨', '捐赠') ORDER BY "timestamp", "partition", "offset") AS upto
+  FROM movements WHERE quantity > 0)
+SELECT i."partition" AS in_partition, i."offset" AS in_offset, o."partition" AS out_partition, o."offset" AS out_offset,
+       i.name, i.kind AS source, o.kind AS use,
+       CAST(least(i.upto, o.upto) - greatest(i.upto - i.quantity, o.upto - o.quantity) AS BIGINT) AS quantity
+FROM units i JOIN units o ON i.name = o.name AND i.incoming AND NOT o.incoming
+                         AND i.upto > o.upto - o.quantity AND o.upto > i.upto - i.quantity"""
+
+SHORTAGE_PERIODS_SQL = _S + """
+, running AS (
+  SELECT *, sum(stock) OVER (PARTITION BY name ORDER BY "timestamp", "partition", "offset") AS level FROM signed_stock),
+numbered AS (
+  SELECT *, count(*) FILTER (level < 0 AND level - stock >= 0) OVER (PARTITION BY name ORDER BY "timestamp", "partition", "offset") AS period
+  FROM running)
+SELECT arg_min("partition", ("timestamp", "partition", "offset")) AS "partition", arg_min("offset", ("timestamp", "partition", "offset")) AS "offset",
+       name, min("timestamp") AS started_at, min("timestamp") FILTER (level >= 0) AS ended_at, CAST(min(level) AS BIGINT) AS lowest_stock
+FROM numbered WHERE level < 0 OR level - stock < 0 GROUP BY name, period"""
+
+COUNT_OUTLIERS_SQL = _S + """
+, typical AS (SELECT name, quantile_disc(abs(quantity), 0.5) AS typical_size FROM movements GROUP BY name)
+SELECT "partition", "offset", name, kind, quantity, typical_size FROM movements JOIN typical USING (name)
+WHERE abs(quantity) > 100 * typical_size"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
@@ -625,4 +696,11 @@ def all_reference_sql() -> dict[str, str]:
         "missing_province_reports": MISSING_REPORTS_SQL,
         "supply_retry_suspects": RETRY_SUSPECTS_SQL,
         "supply_ledger_by_partition": LEDGER_BY_PARTITION_SQL,
+        "history_revisions": HISTORY_REVISIONS_SQL,
+        "national_trend_as_known": TREND_AS_KNOWN_SQL,
+        "compact_report_topic": COMPACT_TOPIC_SQL,
+        "report_catch_up": REPORT_CATCH_UP_SQL,
+        "supply_lot_tracing": LOT_TRACING_SQL,
+        "supply_shortage_periods": SHORTAGE_PERIODS_SQL,
+        "supply_count_outliers": COUNT_OUTLIERS_SQL,
     }

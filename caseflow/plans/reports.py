@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import reports as rp
-from caseflow.operators import trends
+from caseflow.operators import report_versions, trends
 from caseflow.plans.results import quarantine, upsert_result
-from caseflow.sources.tables import read_report_messages
+from caseflow.session import scratch_path
+from caseflow.sources.tables import REPORT_MESSAGES, read_report_messages, table_path
 
 DECODED_COLUMNS = ["partition", "offset", *rp.NAMES, *rp.COUNTERS, "locationId", "pid", "datetime",
                    "is_province", "history_days"]
@@ -19,6 +20,14 @@ def _reports(spark: SparkSession, data_dir: str, dedupe: bool) -> DataFrame:
     return rp.decode_reports(read_report_messages(spark, data_dir), dedupe=dedupe)
 
 
+def stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All decoded reports, written once for jobs that read them several times."""
+    reports = rp.decode_reports(read_report_messages(spark, data_dir), dedupe=False)
+    path = scratch_path(spark, "decoded", "reports")
+    reports.write.parquet(path)
+    return spark.read.schema(reports.schema).parquet(path)
+
+
 def _provinces(spark, data_dir, dedupe=False):
     return rp.province_reports(_reports(spark, data_dir, dedupe))
 
@@ -203,3 +212,39 @@ def province_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_province_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provinces without a report on a crawl date, with their last known count."""
     return trends.missing_reports(rp.province_snapshot(_provinces(spark, data_dir)))
+
+
+def write_board(spark: SparkSession, data_dir: str, root: str | None = None, province: str = rp.DEFAULT_PROVINCE) -> dict[str, DataFrame]:
+    """Upsert all five reports into tables below the folder ``root``, from messages that are decoded once."""
+    reports = stored_reports(spark, data_dir)
+    provinces, cities = rp.province_reports(reports), rp.city_reports(reports)
+    snapshot, city_rows = rp.province_snapshot(provinces), rp.city_snapshot_all(cities)
+    board = {
+        "national_summary": (rp.national_summary(snapshot), ["datetime"]),
+        "province_snapshot": (snapshot.drop(*rp.LATEST), ["datetime", "locationId"]),
+        "national_trend": (rp.national_trend(rp.latest_history(rp.explode_history(provinces))), ["dateId"]),
+        "imported_ranking": (rp.imported_ranking(rp.imported_totals(rp.imported_cities(city_rows))),
+                             ["datetime", "provinceShortName", "pid"]),
+        "city_snapshot": (rp.city_snapshot(cities, province).select("datetime", "provinceShortName", "cityName", "locationId", *rp.COUNTERS),
+                          ["datetime", "provinceShortName", "cityName"]),
+    }
+    return {name: upsert_result(spark, name, rows, keys, root and f"{root}/{name}") for name, (rows, keys) in board.items()}
+
+
+def history_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History days whose figures changed between two successive reports of a province."""
+    return report_versions.history_revisions(_provinces(spark, data_dir))
+
+
+def national_trend_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national figures of every day as each crawl date knew them."""
+    return report_versions.trend_as_known(stored_reports(spark, data_dir).where("is_province"))
+
+
+def compact_topic(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the report messages that current reports still need as the topic of the data folder ``target``."""
+    target = target or scratch_path(spark, "compacted")
+    needed = report_versions.needed_messages(stored_reports(spark, data_dir))
+    path = table_path(target, REPORT_MESSAGES)
+    report_versions.only_messages(read_report_messages(spark, data_dir), needed).write.parquet(path)
+    return read_report_messages(spark, target).select("partition", "offset", "key", "value", "topic", "timestamp")

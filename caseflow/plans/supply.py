@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import offsets as off
 from caseflow.operators import supply as sp
-from caseflow.operators import supply_checks
+from caseflow.operators import supply_checks, supply_history
 from caseflow.plans.results import quarantine, upsert_result
 from caseflow.sources.tables import SUPPLY_TOPIC, read_offsets, read_supply_messages
 
@@ -83,3 +83,18 @@ def ledger_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger totals per item and topic partition."""
     signed = sp.signed_movements(sp.decode_supply(read_supply_messages(spark, data_dir)))
     return sp.supply_ledger(signed, ("partition", "name"))
+
+
+def lot_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchased, allocated or donated lot with the movements that used it."""
+    return supply_history.trace_lots(sp.decode_supply(read_supply_messages(spark, data_dir)))
+
+
+def shortage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each relief item ran out, for how long and how deep."""
+    return supply_history.shortage_periods(sp.signed_movements(sp.decode_supply(read_supply_messages(spark, data_dir))))
+
+
+def count_outliers(spark: SparkSession, data_dir: str, factor: int = supply_history.OUTLIER_FACTOR) -> DataFrame:
+    """Movements whose count is far too large for their item."""
+    return supply_history.count_outliers(sp.decode_supply(read_supply_messages(spark, data_dir)), factor)

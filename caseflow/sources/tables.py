@@ -38,6 +38,7 @@ OFFSETS = T.StructType([
 
 REPORT_TOPIC = "outbreak_reports"
 SUPPLY_TOPIC = "relief_supply"
+REPORT_MESSAGES = "report_messages"  # the landed table of the report topic
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,7 +52,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_report_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "report_messages")
+    return read_table(spark, data_dir, REPORT_MESSAGES)
 
 
 def read_supply_messages(spark: SparkSession, data_dir: str) -> DataFrame:

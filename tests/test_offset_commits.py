@@ -7,7 +7,7 @@ from caseflow.plans import offsets, reports, supply
 
 @pytest.mark.parametrize("commit, module, step, topic, group", [
     (offsets.commit_supply_offsets, supply, "ledger", "relief_supply", "supply-ledger"),
-    (offsets.report_offset_commits, reports, "imported_ranking", "outbreak_reports", "report-board"),
+    (offsets.report_offset_commits, reports, "write_board", "outbreak_reports", "report-board"),
 ])
 def test_offsets_are_saved_after_the_results(spark, data_root, workdir, monkeypatch, commit, module, step, topic, group):
     folder, target = f"{data_root}/sf0.001", f"{workdir}/offsets"

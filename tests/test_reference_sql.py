@@ -67,6 +67,13 @@ JOBS = {
     "missing_province_reports": reports.missing_province_reports,
     "supply_retry_suspects": supply.retry_suspects,
     "supply_ledger_by_partition": supply.ledger_by_partition,
+    "history_revisions": reports.history_revisions,
+    "national_trend_as_known": reports.national_trend_as_known,
+    "compact_report_topic": reports.compact_topic,
+    "report_catch_up": offsets.report_catch_up,
+    "supply_lot_tracing": supply.lot_tracing,
+    "supply_shortage_periods": supply.shortage_periods,
+    "supply_count_outliers": supply.count_outliers,
 }
 SQL = all_reference_sql()
 

@@ -23,11 +23,12 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def run_report_job(spark: SparkSession, source: str, root: str, reports=ALL_REPORTS,
-                   console: bool = False, max_files_per_trigger: int | None = None) -> ReportTables:
+                   console: bool = False, max_files_per_trigger: int | None = None, output_mode: str = "complete") -> ReportTables:
     """Run the report job over everything landed at ``source`` and wait for it."""
     tables = ReportTables(spark, f"{root}/tables")
     stream = read_messages(spark, source, max_files_per_trigger=max_files_per_trigger)
-    q = start_report_job(spark, stream, tables, f"{root}/checkpoint", reports, AVAILABLE_NOW, console)
+    q = start_report_job(spark, stream, tables, f"{root}/checkpoint", reports, AVAILABLE_NOW, console,
+                         output_mode=output_mode)
     q.awaitTermination()
     return tables
 
@@ -94,9 +95,13 @@ def imported_ranking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read("imported_ranking").orderBy("rank")
 
 
-def print_reports_console(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the report job printing every report untruncated after each batch; returns the summary."""
-    tables = run_report_job(spark, table_path(data_dir, "report_messages"), _root(spark, "console"), console=True)
+def print_reports_console(spark: SparkSession, data_dir: str, output_mode: str = "complete") -> DataFrame:
+    """Run the report job printing every report untruncated after each batch; returns the summary.
+
+    ``output_mode`` may restrict what is printed to rows that the batch changed (``update``) or added (``append``).
+    """
+    tables = run_report_job(spark, table_path(data_dir, "report_messages"), _root(spark, "console"), console=True,
+                            output_mode=output_mode)
     return tables.read("national_summary")
 
 

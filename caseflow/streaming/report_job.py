@@ -81,6 +81,8 @@ KEYS = {
 
 #: Parts of the tables that a batch rewrites: its crawl dates, and the ranges of offsets it has rejects in.
 PARTITIONS = {"province_snapshot": "datetime", "city_snapshot_all": "datetime", "report_rejects": "shiftright(offset, 20)"}
+#: Tables that the console shows.
+PRINTED = {"national_summary", "province_snapshot", "national_trend", "imported_ranking", "city_snapshot"}
 _VERSIONS = _schema([("table", _S), ("version", _L)])
 
 
@@ -112,28 +114,56 @@ class ReportTables:
         return self.read_all()[name]
 
 
+#: What the console shows of each report after a batch: all rows, those that are new or changed, or those with a new key.
+OUTPUT_MODES = ("complete", "update", "append")
+
+
 class ReportBatchWriter:
-    """``foreachBatch`` body of the report job."""
+    """``foreachBatch`` body of the report job.
+
+    ``output_mode`` chooses what is printed on the console; the tables are the same in each mode.
+    """
 
     def __init__(self, tables: ReportTables, reports: Iterable[str] = ALL_REPORTS,
                  province: str = rp.DEFAULT_PROVINCE, marker: str = rp.IMPORTED_MARKER,
-                 group: str = "report-board", console: bool = False):
+                 group: str = "report-board", console: bool = False, output_mode: str = "complete"):
+        if output_mode not in OUTPUT_MODES:
+            raise ValueError(f"output_mode must be one of {', '.join(OUTPUT_MODES)}, not {output_mode!r}")
         self.t = tables
         self.reports = frozenset(reports)
         self.province = province
         self.marker = marker
         self.group = group
         self.console = console
+        self.output_mode = output_mode
 
     def _wants(self, *names: str) -> bool:
         return any(n in self.reports for n in names)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        before = self.t.read_all() if self.console and self.output_mode != "complete" else None
         classified = rp.classify_reports(batch).persist()
         try:
             self._apply(classified, batch)
         finally:
             classified.unpersist()
+        if self.console:
+            self._print(before)
+
+    def _print(self, before: dict[str, DataFrame] | None) -> None:
+        """Print the reports, or how they differ from ``before``."""
+        for name, df in self.t.read_all().items():
+            if name not in PRINTED:
+                continue
+            if before:
+                df = df.alias("now").join(before[name].alias("before"), [
+                    F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}"))
+                    for c in (KEYS[name] if self.output_mode == "append" else df.columns)], "left_anti")
+            print(f"-- {name}")
+            print(*df.columns, sep=" | ")
+            # fetched one partition at a time, so that a report of any length is printed in full
+            for row in (df.orderBy("rank") if name == "imported_ranking" else df).toLocalIterator():
+                print(*row, sep=" | ")
 
     def _apply(self, classified: DataFrame, batch: DataFrame) -> None:
         t = self.t
@@ -182,16 +212,6 @@ class ReportBatchWriter:
         t["offsets"].upsert(seen.unionByName(prior).groupBy(*off.OFFSET_KEYS).agg(F.max("offset").alias("offset")))
         t.release()
 
-        if self.console:
-            for name in ("national_summary", "province_snapshot", "national_trend", "imported_ranking",
-                         "city_snapshot"):
-                print(f"-- {name}")
-                df = t.read(name)
-                print(*df.columns, sep=" | ")
-                # fetched one partition at a time, so that a report of any length is printed in full
-                for row in (df.orderBy("rank") if name == "imported_ranking" else df).toLocalIterator():
-                    print(*row, sep=" | ")
-
 
 def start_report_job(spark: SparkSession, stream: DataFrame, tables: ReportTables, checkpoint: str,
                      reports: Iterable[str] = ALL_REPORTS, trigger: dict | None = None,

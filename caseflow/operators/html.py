@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caseflow.functions.urls import plain_url, resolve_url
 from caseflow.session import ship_package
 
 # Elements that never have content (HTML void elements).
@@ -273,3 +274,17 @@ def notices(elements: DataFrame, item: str = "notice-item", panel: str = "notice
     return found.where(F.col("_item") & (F.col("_panel") >= F.col("pos"))).select(
         "page_id", "pos", "data_id", "hot", inside("_link", "href").alias("href"), inside("_label", "text").alias("label"),
         inside("_label", "zone").alias("zone"), inside("_date", "text").alias("notice_date"))
+
+
+def crawl_frontier(pages: DataFrame) -> DataFrame:
+    """Addresses that pages link to but none was fetched from, with the number of linking pages.
+
+    Only http and https links count.  ``first_seen`` is when the first page with the link was fetched.  Links
+    are counted by address before they meet the fetched pages, so a link on every page is one row there.
+    """
+    links = page_elements(pages, ["a"]).where(has_attr("href")).select("page_id", attr("href").alias("href"))
+    found = links.join(pages.select("page_id", F.col("url").alias("base"), "fetched_at"), "page_id").select(
+        resolve_url(F.col("base"), F.col("href")).alias("url"), "page_id", "fetched_at")
+    linked = found.where(F.col("url").rlike("^https?:")).groupBy("url", "page_id").agg(F.min("fetched_at").alias("fetched_at"))
+    targets = linked.groupBy("url").agg(F.count(F.lit(1)).alias("n_pages"), F.min("fetched_at").alias("first_seen"))
+    return targets.join(pages.select(plain_url(F.col("url")).alias("url")).distinct(), "url", "left_anti")

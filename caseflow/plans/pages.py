@@ -89,3 +89,8 @@ def notices_to_table(spark: SparkSession, data_dir: str, target: str | None = No
     found = h.notices(h.page_elements(pages)).join(pages.select("page_id", "url"), "page_id").select(
         "page_id", "pos", "url", "data_id", "hot", "href", "label", "zone", "notice_date")
     return upsert_result(spark, "notices", found, ["page_id", "pos"], target)
+
+
+def crawl_frontier(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The next pages to crawl: links of the landed pages that were never fetched, upserted into a table keyed by address."""
+    return upsert_result(spark, "crawl_frontier", h.crawl_frontier(read_pages(spark, data_dir)), ["url"], target)

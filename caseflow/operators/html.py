@@ -38,6 +38,8 @@ from caseflow.session import ship_package
 VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
                        "source", "track", "wbr"})
 RAW_TEXT_TAGS = frozenset({"script", "style"})
+# Elements, and characters of their texts, that a task holds before it hands them on.
+_MOST_ELEMENTS, _MOST_TEXT = 4096, 1 << 20
 
 ELEMENT_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -110,37 +112,38 @@ class _TreeBuilder(HTMLParser):
         self._close_from(0)
 
 
-def parse_elements(html: str | None) -> list[list]:
-    """Element records of one document (empty for null html)."""
+def parse_elements(html: str | None, tags: frozenset | None = None) -> Iterator[list]:
+    """Element records of one document (none for null html), or only those with the tag names ``tags``.
+
+    Texts of nested elements overlap, so each is put together when its element is asked for.
+    """
     if html is None:
-        return []
+        return
     builder = _TreeBuilder()
     builder.feed(html)
     builder.finish()
-    texts = builder.texts
-    for el in builder.elements:
-        el.append(" ".join("".join(texts[el[6]:el[7]]).split()))
-    return builder.elements
+    for *record, start, end in builder.elements:
+        if tags is None or record[4] in tags:
+            yield [*record, " ".join("".join(builder.texts[start:end]).split())]
 
 
 def _element_batches(batches: Iterable[pa.RecordBatch], tags: frozenset | None) -> Iterator[pa.RecordBatch]:
+    """Elements in batches of bounded size, however many pages come at once and however long they are."""
+    rows, size = [], 0
     for batch in batches:
-        ids = batch.column("page_id").to_pylist()
-        pages = batch.column("html").to_pylist()
-        cols: dict[str, list] = {name: [] for name in _ARROW_SCHEMA.names}
-        for page_id, html in zip(ids, pages):
-            for pos, end_pos, parent, depth, tag, attrs, _a, _b, text in parse_elements(html):
-                if tags is not None and tag not in tags:
-                    continue
-                cols["page_id"].append(page_id)
-                cols["pos"].append(pos)
-                cols["end_pos"].append(end_pos)
-                cols["parent_pos"].append(parent)
-                cols["depth"].append(depth)
-                cols["tag"].append(tag)
-                cols["attrs"].append(list(attrs.items()))
-                cols["text"].append(text)
-        yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
+        for page_id, html in zip(batch.column("page_id"), batch.column("html")):
+            for pos, end_pos, parent, depth, tag, attrs, text in parse_elements(html.as_py(), tags):
+                rows.append((page_id.as_py(), pos, end_pos, parent, depth, tag, list(attrs.items()), text))
+                size += len(text)
+                if len(rows) >= _MOST_ELEMENTS or size >= _MOST_TEXT:
+                    yield _element_batch(rows)
+                    rows, size = [], 0
+    yield _element_batch(rows)
+
+
+def _element_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(_ARROW_SCHEMA)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA)
 
 
 def page_elements(pages: DataFrame, tags: Iterable[str] | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +80,14 @@ def test_first_attribute_occurrence_counts(spark):
     pages = spark.createDataFrame([(9, "u", '<a href="/1" HREF="/2" title=x>t</a>', dt.datetime(2020, 5, 1))], PAGES)
     row = h.page_elements(pages).collect()[0]
     assert row.attrs == {"href": "/1", "title": "x"}
+
+
+def _handed_on(*pages):
+    """Row batches that a task makes of pages which reach it together."""
+    together = pa.RecordBatch.from_pydict({"page_id": list(range(len(pages))), "html": list(pages)})
+    return list(h._element_batches([together], None))
+
+
+def test_elements_of_many_pages_are_handed_on_in_portions():
+    sizes = [b.num_rows for b in _handed_on(*["<ul><li>a<li>b</ul>"] * 4000)]
+    assert sum(sizes) == 12_000 and max(sizes) <= 4096

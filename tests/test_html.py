@@ -91,3 +91,9 @@ def _handed_on(*pages):
 def test_elements_of_many_pages_are_handed_on_in_portions():
     sizes = [b.num_rows for b in _handed_on(*["<ul><li>a<li>b</ul>"] * 4000)]
     assert sum(sizes) == 12_000 and max(sizes) <= 4096
+
+
+def test_long_texts_are_handed_on_in_portions():
+    page = "<p><b class=label>" + "tide " * 20_000 + "</b></p>"
+    texts = [sum(map(len, b.column("text").to_pylist())) for b in _handed_on(*[page] * 40)]
+    assert sum(texts) == 40 * 2 * 99_999 and max(texts) < 1_200_000

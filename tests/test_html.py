@@ -97,3 +97,9 @@ def test_long_texts_are_handed_on_in_portions():
     page = "<p><b class=label>" + "tide " * 20_000 + "</b></p>"
     texts = [sum(map(len, b.column("text").to_pylist())) for b in _handed_on(*[page] * 40)]
     assert sum(texts) == 40 * 2 * 99_999 and max(texts) < 1_200_000
+
+
+def test_a_long_list_is_handed_on_in_portions():
+    found = _handed_on("<div class=notice-panel><ul>" + "<li>x</li>" * 9000 + "</ul></div>")
+    assert [b.num_rows for b in found] == [4096, 4096, 810]
+    assert set(found[-1].column("parent_pos").to_pylist()) == {1}

@@ -61,6 +61,13 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence
                .drop("_bucket", "_in_bucket", "_before"))
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to shared storage, for rows that are read several times but should be worked out once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def in_ranges(df: DataFrame, order: Sequence[Column | str], num_partitions: int | None = None) -> DataFrame:
     """``df`` dealt out by ranges of ``order``, numbered by the column ``_range``.
 
@@ -68,10 +75,7 @@ def in_ranges(df: DataFrame, order: Sequence[Column | str], num_partitions: int
     which a second run of the shuffle would cut elsewhere.
     """
     ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
-    tagged = ranged.withColumn("_range", F.spark_partition_id())
-    path = scratch_path(df.sparkSession, "ranges")
-    tagged.write.parquet(path)
-    return df.sparkSession.read.schema(tagged.schema).parquet(path)
+    return written_once(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
 
 
 def running_sum(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:

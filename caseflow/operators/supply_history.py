@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.sequence import in_ranges, next_present, running_sum
+from caseflow.operators.sequence import in_ranges, next_present, running_sum, written_once
 from caseflow.operators.supply import KINDS
 
 SENT = ["timestamp", "partition", "offset"]
@@ -62,7 +62,8 @@ def count_outliers(moves: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     The median is exact, the lower of the two middle sizes of an even number.  It is read off the
     running number of movements by size, so that no task holds all sizes of an item.
     """
-    sized = moves.withColumn("size", F.abs(F.col("quantity").cast("decimal(20,0)")))
+    sized = written_once(moves.select("partition", "offset", "name", "kind", "quantity",
+                                      F.abs(F.col("quantity").cast("decimal(20,0)")).alias("size")), "sizes")
     sizes = sized.groupBy("name", "size").agg(F.count(F.lit(1)).alias("n"))
     upto = running_sum(in_ranges(sizes, ["name", "size"]), ["name"], ["size"], "n", "upto")
     totals = sizes.groupBy("name").agg(F.sum("n").alias("total"))

@@ -4,6 +4,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseflow.operators import supply as sp
 from caseflow.operators.supply_history import INFLOWS, count_outliers, shortage_periods, trace_lots
@@ -85,3 +86,16 @@ def test_no_movements(spark):
     none = sp.decode_supply(envelope(spark, []))
     assert [f(none).count() for f in (trace_lots, count_outliers)] == [0, 0]
     assert shortage_periods(sp.signed_movements(none)).count() == 0
+
+
+def test_movements_are_decoded_once_for_outliers(spark, moves):
+    decoded = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        decoded.add(1)
+        return name
+
+    rows = sp.decode_supply(envelope(spark, moves))
+    assert count_outliers(rows.withColumn("name", counted("name"))).count() == count_outliers(rows).count()
+    assert decoded.value == rows.count()

@@ -6,7 +6,7 @@ hold most of all movements: its rows are worked on in many ranges of that order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.operators.sequence import in_ranges, next_present, running_sum, written_once
@@ -44,16 +44,22 @@ def trace_lots(moves: DataFrame) -> DataFrame:
 def shortage_periods(signed: DataFrame) -> DataFrame:
     """When the running stock of an item was below zero, and how far; ``ended_at`` is null while it still is.
 
-    A period belongs to the movement that began it.
+    A period belongs to the movement that began it.  Each range of an item's movements is summed up to
+    the parts of periods that lie in it; only these are put together across ranges.
     """
     ranged = in_ranges(signed.select(*SENT, "name", "stock"), ["name", *SENT])
     running = running_sum(ranged, ["name"], SENT, "stock", "running")
     short, was_short = F.col("running") < 0, F.col("running") - F.col("stock") < 0
-    numbered = running_sum(running.withColumn("begins", (short & ~was_short).cast("bigint")), ["name"], SENT, "begins", "period")
-    periods = numbered.where(short | was_short).groupBy("name", "period").agg(
-        F.min(F.struct(*SENT)).alias("first"), F.min(F.when(~short, F.col("timestamp"))).alias("ended_at"),
-        F.min("running").alias("lowest_stock"))
-    return periods.select("first.partition", "first.offset", "name", F.col("first.timestamp").alias("started_at"), "ended_at", "lowest_stock")
+    so_far = Window.partitionBy("name", "_range").orderBy(*SENT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = running.withColumn("begins", (short & ~was_short).cast("bigint")).withColumn("part", F.sum("begins").over(so_far))
+    # a period has one first movement: plain maxima of its columns need no sorting
+    began = [F.max(F.when(F.col("begins") == 1, F.col(c))).alias(c) for c in SENT]
+    parts = written_once(numbered.where(short | was_short).groupBy("name", "_range", "part").agg(
+        *began, F.max("begins").alias("begins"), F.min(F.when(~short, F.col("timestamp"))).alias("ended_at"),
+        F.min("running").alias("lowest_stock")), "shortages")
+    periods = running_sum(parts, ["name"], ["part"], "begins", "period").groupBy("name", "period").agg(
+        *[F.max(c).alias(c) for c in SENT], F.min("ended_at").alias("ended_at"), F.min("lowest_stock").alias("lowest_stock"))
+    return periods.select("partition", "offset", "name", F.col("timestamp").alias("started_at"), "ended_at", "lowest_stock")
 
 
 def count_outliers(moves: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:

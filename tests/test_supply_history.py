@@ -88,6 +88,13 @@ def test_no_movements(spark):
     assert shortage_periods(sp.signed_movements(none)).count() == 0
 
 
+def test_periods_are_put_together_from_parts_of_them(spark):
+    rows = [(0, i, {"name": "mask", "from": "消耗", "count": 1}, 0, i) for i in range(300)]
+    found = shortage_periods(sp.signed_movements(sp.decode_supply(envelope(spark, rows))))
+    assert [(r["offset"], r["ended_at"], r["lowest_stock"]) for r in found.collect()] == [(0, None, -300)]
+    assert spark.read.parquet(*found.inputFiles()).count() < 50
+
+
 def test_movements_are_decoded_once_for_outliers(spark, moves):
     decoded = spark.sparkContext.accumulator(0)
 

@@ -187,7 +187,8 @@ class ReportBatchWriter:
         cities = rp.city_reports(decoded)
 
         if self._wants("province", "summary"):
-            new_p = provinces.select("datetime", "locationId", "provinceShortName", *rp.COUNTERS, *rp.LATEST)
+            new_p = self._newest("province_snapshot", provinces.select(
+                "datetime", "locationId", "provinceShortName", *rp.COUNTERS, *rp.LATEST))
             merge_latest(t["province_snapshot"], new_p, rp.LATEST)
             if self._wants("summary"):
                 dates = touched(new_p, ["datetime"])
@@ -203,9 +204,8 @@ class ReportBatchWriter:
                 t["national_trend"].upsert(rp.national_trend(kept))
 
         if self._wants("city", "imported", "ranking", "city_report"):
-            new_c = (cities.where(F.col("cityName").isNotNull())
-                           .select("datetime", "provinceShortName", "cityName", "pid", "locationId",
-                                   *rp.COUNTERS, *rp.LATEST))
+            new_c = self._newest("city_snapshot_all", cities.where(F.col("cityName").isNotNull()).select(
+                "datetime", "provinceShortName", "cityName", "pid", "locationId", *rp.COUNTERS, *rp.LATEST))
             merged = merge_latest(t["city_snapshot_all"], new_c, rp.LATEST)
             if self._wants("city_report"):
                 t["city_snapshot"].upsert(

@@ -122,17 +122,25 @@ def bands(signature: np.ndarray) -> np.ndarray:
     return mixed((mixed(rows) * _ODD[:ROWS]).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def _copy(text: str) -> bytes:
+    """A hash that only equal texts share; blank texts count as equal."""
+    return xxhash.xxh3_128_digest(text.encode("utf-8", "replace") if text.strip() else b"")
+
+
 def sketches(documents: DataFrame) -> DataFrame:
-    """Per document a hash of its text, its set, that set's sketch and its bands, stored; a blank text has no bands."""
+    """Per document a hash of its text, its set's size and sketch and its bands, stored; a blank text has no bands.
+
+    The sets themselves are as large as the texts: see :func:`sets_of`.
+    """
     def described(ids: list, copies: list[bytes], sets: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         filled = [s for s in sets if len(s[0])]
         found = iter(bands(signatures(filled)) if filled else ())
         members = [packed_members(*s) for s in sets]
         return pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(copies, pa.binary()),
-             pa.array(members, pa.binary()), pa.array([parities(m) for m in members], pa.binary()),
+             pa.array([len(m) // 4 for m in members], pa.int64()), pa.array([parities(m) for m in members], pa.binary()),
              pa.array([next(found) if len(s[0]) else [] for s in sets], pa.list_(pa.int64()))],
-            ["doc_id", "copy", "members", "parities", "bands"])
+            ["doc_id", "copy", "length", "parities", "bands"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, copies, sets, held = [], [], [], 0
@@ -140,7 +148,7 @@ def sketches(documents: DataFrame) -> DataFrame:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 text = text.as_py() or ""
                 ids.append(doc_id)
-                copies.append(xxhash.xxh3_128_digest(text.encode("utf-8", "replace") if text.strip() else b""))
+                copies.append(_copy(text))
                 sets.append(shingles(text))
                 held += len(sets[-1][0])
                 if held >= _AT_ONCE:
@@ -149,7 +157,21 @@ def sketches(documents: DataFrame) -> DataFrame:
         yield described(ids, copies, sets)
 
     return stored(map_arrow(documents.select(F.col("doc_id").cast("long"), "text"), run,
-                            "doc_id long, copy binary, members binary, parities binary, bands array<long>"), "sketches")
+                            "doc_id long, copy binary, length long, parities binary, bands array<long>"), "sketches")
+
+
+def sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id, members``: the sets of the texts ``doc_id, copy``, worked out from the documents and stored."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text.as_py() or "" for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(map(_copy, texts), pa.binary()),
+                 pa.array((packed_members(*shingles(text)) for text in texts), pa.binary())], ["doc_id", "copy", "members"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    found = map_arrow(texts, run, "doc_id long, copy binary, members binary").join(wanted, ["doc_id", "copy"], "left_semi")
+    return stored(found.distinct().drop("copy"), "sets")
 
 
 def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -228,7 +250,7 @@ def _near(batches: Iterator[pa.RecordBatch], likeliest: bool) -> Iterator[pa.Rec
 
 def candidates(waiting: DataFrame, chosen: DataFrame, originals: DataFrame, likeliest: bool) -> DataFrame:
     """Pairs ``doc, doc_class, centre, centre_class`` of different classes that share a bucket and can be similar."""
-    sketch = originals.select(F.col("doc_id").alias("doc"), (F.length("members") / 4).cast("long").alias("length"), "parities")
+    sketch = originals.select(F.col("doc_id").alias("doc"), "length", "parities")
     blocks = F.ceil(F.col("size") / _BLOCK)
     asked = waiting.select("bucket", "doc", "class", F.pmod(F.xxhash64("doc"), blocks).alias("block"), F.lit(True).alias("asked"))
     repeated = chosen.select("bucket", "doc", "class", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"),
@@ -249,9 +271,11 @@ def merged_classes(links: DataFrame) -> DataFrame:
     return least.select(F.col("u").alias("class"), F.col("least").alias("merged"))
 
 
-def linked_documents(originals: DataFrame) -> DataFrame:
+def linked_documents(originals: DataFrame, documents: DataFrame) -> DataFrame:
     """``doc_id, class_id`` of the documents that are linked to another one.
 
+    Only documents that share a bucket can be; their sets are worked out from ``documents``.
+
     First every document is compared with one centre only, the likeliest among those that share
     most buckets with others; this joins most of a large group of near copies.  In each later
     round every bucket compares its next centres with all its members of other classes,
@@ -261,6 +285,8 @@ def linked_documents(originals: DataFrame) -> DataFrame:
     """
     members = originals.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("doc"), F.col("doc_id").alias("class"))
     waiting, turn = undecided(members), 0
+    sharing = waiting.select(F.col("doc").alias("doc_id")).distinct()
+    sets = sets_of(documents, originals.select("doc_id", "copy").join(sharing, "doc_id", "left_semi"))
     links = originals.sparkSession.createDataFrame([], "u long, v long")
     while waiting.head(1):
         first, most = turn == 0, _CENTRES[min(turn, len(_CENTRES) - 1)]
@@ -279,7 +305,7 @@ def linked_documents(originals: DataFrame) -> DataFrame:
         pairs = (near.select(ends.alias("ends")).distinct()
                  .select(F.col("ends")[0]["doc"].alias("centre"), F.col("ends")[0]["class"].alias("centre_class"),
                          F.col("ends")[1]["doc"].alias("doc"), F.col("ends")[1]["class"].alias("doc_class")))
-        found = stored(similarities(pairs, originals).where(F.col("similarity") >= SIMILARITY), "found")
+        found = stored(similarities(pairs, sets).where(F.col("similarity") >= SIMILARITY), "found")
         links = links.unionByName(found.select(F.col("doc").alias("u"), F.col("centre").alias("v")))
         merged = merged_classes(found.select(F.col("doc_class").alias("u"), F.col("centre_class").alias("v")))
         left = waiting if first else waiting.join(chosen.select("bucket", "doc"), ["bucket", "doc"], "left_anti")
@@ -321,10 +347,10 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """
     rows = sketches(documents)
     known = rows.where(F.col("doc_id").isNotNull())
-    original = F.struct("members", "parities", "bands")
+    original = F.struct("length", "parities", "bands")
     originals = stored(known.groupBy("copy").agg(F.min_by(F.struct("doc_id", original.alias("own")), "doc_id").alias("row"))
-                       .select("row.doc_id", "row.own.*"), "originals")
-    linked = linked_documents(originals).withColumnRenamed("doc_id", "first")
+                       .select("copy", "row.doc_id", "row.own.*"), "originals")
+    linked = linked_documents(originals, documents).withColumnRenamed("doc_id", "first")
     texts = rows.groupBy("copy").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     texts = texts.join(linked, "first", "left").withColumn("class_id", F.coalesce("class_id", "first"))
     repeated = texts.where(F.col("copies") > 1).select("copy", "class_id")

@@ -182,3 +182,22 @@ def test_archives_return_every_page(spark, records):
     got = {r.page_id: r[1:] for r in archive_round_trip(table).collect()}
     assert got == {i: (len(raw := (body or "").encode()), hashlib.sha256(raw).hexdigest(),
                        *(("revisit", 4) if i in (5, 6) else ("response", None))) for i, _, body in pages}
+
+
+def test_shingles_are_kept_only_of_documents_that_may_have_near_copies(spark, monkeypatch):
+    from caseflow.llm import near_duplicates as nd
+
+    kept, store = [], nd.stored
+
+    def watched(df, name):
+        rows = store(df, name)
+        kept.extend([rows.count()] if "members" in rows.columns else [])
+        return rows
+
+    monkeypatch.setattr(nd, "stored", watched)
+    # texts made up for the test: the last two differ in one word
+    texts = [" ".join(f"w{i}x{n}" for n in range(80)) for i in range(20)]
+    documents = spark.createDataFrame(list(enumerate([*texts, texts[-1] + " more"])), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in nd.near_duplicate_classes(documents).collect()}
+    assert found == {**{i: i for i in range(20)}, 20: 19}
+    assert kept == [2]

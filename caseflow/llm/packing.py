@@ -105,8 +105,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capaci
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list]]:
         encode, end = library_encoder(tokenizer), np.array([end_id], ID).tobytes()
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = memoryview(encode(text.as_py()) + end)
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode.each(batch.column("text"))):
+                ids = memoryview(ids + end)
                 for number, at in enumerate(range(0, len(ids), 4 * capacity)):
                     piece = ids[at:at + 4 * capacity]
                     yield len(piece) // 4, [{"doc_id": doc_id, "piece": number, "start": at // 4,

@@ -17,6 +17,7 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,14 @@ from pyspark.sql import functions as F
 from caseflow.session import scratch_path, ship_package
 
 _CUT = re.compile(r" (?=\S)")
+#: A space that is no place to cut, in Arrow's syntax.
+_NO_CUT = r" (?:[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]|$)"
+#: Latin letters, and such a word with the punctuation that ends its chunk.
+_LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and len(c.lower()) == 1)
+_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(punctuation)}]*)")
 _LONGEST_KEPT = 64
+#: Bytes of text that are encoded together.
+_PORTION = 1 << 22
 ID = np.dtype("<u4")
 
 
@@ -55,15 +63,22 @@ class TextEncoder:
 
     A new chunk is cut further where no pattern matches across either: around a single
     line end between two words, and between a letter and the punctuation that ends the chunk.
+    ``encode_word`` may be a quicker way for Latin words; it gets the space before the word, or
+    an empty string, and the word.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[str], list[int]], encode_word: Callable[[str, str], list[int]] | None = None,
+                 remembered: int = 450_000):
         self._encode = encode
+        self._encode_word = encode_word or (lambda before, word: encode(before + word))
         self._plain = Remembered(lambda chunk: self._parts("", chunk))
-        self._after_space = Remembered(lambda chunk: self._parts(" ", chunk))
+        self._after_space = Remembered(lambda chunk: self._parts(" ", chunk), remembered)
 
     def _parts(self, before: str, chunk: str) -> bytes:
         own = self._after_space if before else self._plain
+        if found := _WORD.fullmatch(chunk):
+            word, end = found.groups()
+            return own[word] + self._plain[end] if end else array("I", self._encode_word(before, word)).tobytes()
         first, *rest = chunk.split("\n")
         if rest and all(line and not line[0].isspace() and not line[-1].isspace() for line in (first, *rest)):
             return own[first] + b"".join(self._plain["\n"] + self._plain[line] for line in rest)
@@ -78,6 +93,37 @@ class TextEncoder:
         first, *rest = _CUT.split(text)
         return self._plain[first] + b"".join(map(self._after_space.__getitem__, rest))
 
+    def each(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of every text of a column, in order."""
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // _PORTION)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
+            yield from self._together(texts[start:end])
+
+    def _together(self, texts: pa.Array) -> Iterator[bytes]:
+        """The same for a few texts: each different chunk is looked up once, and its ids are copied to all its places."""
+        texts = pc.fill_null(texts, "")
+        other = pc.match_substring_regex(texts, _NO_CUT)
+        split = pc.split_pattern(pc.if_else(other, "", texts), " ")
+        bounds, chunks = split.offsets.to_numpy(), split.flatten()
+        later = np.ones(len(chunks), bool)
+        later[bounds[:-1]] = False
+        coded = chunks.filter(pa.array(later)).dictionary_encode()
+        ids = list(map(self._after_space.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
+        which = np.empty(len(chunks), np.int64)
+        which[later] = coded.indices.to_numpy()
+        which[~later] = np.arange(len(ids), len(ids) + len(texts))
+        ids += [self(texts[i].as_py()) if whole else self._plain[first] for i, (whole, first) in enumerate(
+            zip(other.to_pylist(), chunks.take(pa.array(bounds[:-1])).to_pylist()))]
+
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // ID.itemsize
+        starts, lengths = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        placed = np.frombuffer(b"".join(ids), ID)[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        limits = ends[bounds].tolist()
+        for start, end in zip(limits, limits[1:]):
+            yield placed[start:end].tobytes()
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to the one named by ``TOKENIZER_DIR``."""
@@ -94,7 +140,27 @@ def library_encoder(path: str) -> TextEncoder:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return TextEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids)
+    return TextEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids, _word_encoder(tokenizer), 800_000)
+
+
+def _word_encoder(tokenizer) -> Callable[[str, str], list[int]] | None:
+    """The tokenizer's own model for Latin words, without normalizing and splitting each anew.
+
+    How the tokenizer spells a letter for its model is asked once.  None if a word is not spelled letter by letter.
+    """
+    def spelled(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    if tokenizer.pre_tokenizer is None or not all(token.special for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    letters = {ord(letter): "".join(spelled(letter)) for letter in _LETTERS}
+    word = _LETTERS + _LETTERS[::-1]
+    plain, (spaced, *more) = word.translate(letters), spelled(" " + word)
+    if spelled(word) != [plain] or more or not spaced.endswith(plain):
+        return None
+    space, model = spaced.removesuffix(plain), tokenizer.model
+    return lambda before, word: [token.id for token in model.tokenize((space if before else "") + word.translate(letters))]
 
 
 def map_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

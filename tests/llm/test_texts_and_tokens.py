@@ -5,13 +5,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from caseflow.llm.byte_pairs import SPLIT, BytePairs, encode_and_decode, merge_bytes
 from caseflow.llm.packing import best_fit, pack_documents
-from caseflow.llm.texts import ID, library_encoder, tokenizer_file
+from caseflow.llm.texts import ID, TextEncoder, library_encoder, tokenizer_file
 from caseflow.llm.token_files import decode_values, encode_values, token_file_round_trip
 
 BYTES, WORDS, RANKS = map(tokenizer_file, ("byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.tiktoken"))
@@ -49,6 +50,25 @@ def test_chunks_give_the_ids_of_whole_texts():
             assert np.frombuffer(encode(text), ID).tolist() == library(text)
 
 
+def test_a_column_of_texts_gives_the_ids_of_each():
+    parts = ["a", "The", "Été", "İ", "ǅ", "ſ", " ", " ", " ", "\n", "\t", "\v", "\x85", "\u3000", ".", "'s", "1", "世界", "́"]
+    chosen = random.Random(4)
+    texts = [None, "", " ", *("".join(chosen.choices(parts, k=chosen.randint(1, 30))) for _ in range(2000)), "long " * 900_000, "end"]
+    for path in (BYTES, WORDS):
+        got, library = library_encoder(path).each(pa.array(texts)[1:]), tokenizer(path)
+        for text, ids in zip(texts[1:], got, strict=True):
+            assert np.array_equal(np.frombuffer(ids, ID), library(text))
+        assert list(library_encoder(path).each(pa.array([None, None], pa.string()))) == [b"", b""]
+        assert not list(library_encoder(path).each(pa.array([], pa.string())))
+
+
+def test_latin_words_skip_the_normalizer():
+    whole, words = [], []
+    encode = TextEncoder(lambda chunk: whole.append(chunk) or [1], lambda before, word: words.append(before + word) or [2])
+    assert [len(ids) // 4 for ids in encode.each(pa.array(["tide tide, 7", "über tide"]))] == [4, 2]
+    assert sorted(words) == [" tide", "tide", "über"] and sorted(whole) == [" 7", ","]
+
+
 def test_merging_takes_the_leftmost_of_equal_pairs():
     ranks = {b"a": 0, b"b": 1, b"aa": 2, b"aab": 3}
     assert merge_bytes(b"aaa", ranks) == [2, 0]

@@ -126,8 +126,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, folder:
             doc_ids, texts, held = [], [], 0
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encode(text.as_py()) + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode.each(batch.column("text"))):
+                ids += end
                 doc_ids.append(doc_id)
                 texts.append(ids)
                 held += len(ids) // 4

@@ -31,30 +31,37 @@ _NO_CUT = r" (?:[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]|$)"
 _LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and len(c.lower()) == 1)
 _WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(punctuation)}]*)")
 _LONGEST_KEPT = 64
+#: Marks by which keys that come again are told, by their hashes.
+_MARKS = 1 << 20
 #: Bytes of text that are encoded together.
-_PORTION = 1 << 22
+_PORTION = 1 << 21
 ID = np.dtype("<u4")
 
 
 class Remembered(dict):
-    """``compute(key)`` for every key; short keys are remembered, the ``limit`` latest of them at least.
+    """``compute(key)`` for every key; short keys that come again are remembered, the ``limit`` latest of them at least.
 
-    A full memory becomes the old one, from which keys that are still in use move over.
+    Most different keys come only once, and would take up most of the memory.  A full memory becomes
+    the old one, from which keys that are still in use move over.
     """
 
     def __init__(self, compute: Callable, limit: int = 450_000):
         super().__init__()
         self._compute, self._limit, self._old = compute, limit, {}
+        self._met = bytearray(_MARKS)
 
     def __missing__(self, key):
         value = self._old.get(key)
         if value is None:
             value = self._compute(key)
-        if len(key) <= _LONGEST_KEPT:
-            if len(self) >= self._limit:
-                self._old = self.copy()
-                self.clear()
-            self[key] = value
+            mark = hash(key) % _MARKS
+            if len(key) > _LONGEST_KEPT or not self._met[mark]:
+                self._met[mark] = 1
+                return value
+        if len(self) >= self._limit:
+            self._old, self._met = self.copy(), bytearray(_MARKS)
+            self.clear()
+        self[key] = value
         return value
 
 
@@ -71,7 +78,7 @@ class TextEncoder:
                  remembered: int = 450_000):
         self._encode = encode
         self._encode_word = encode_word or (lambda before, word: encode(before + word))
-        self._plain = Remembered(lambda chunk: self._parts("", chunk))
+        self._plain = Remembered(lambda chunk: self._parts("", chunk), remembered // 2)
         self._after_space = Remembered(lambda chunk: self._parts(" ", chunk), remembered)
 
     def _parts(self, before: str, chunk: str) -> bytes:
@@ -140,7 +147,7 @@ def library_encoder(path: str) -> TextEncoder:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return TextEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids, _word_encoder(tokenizer), 800_000)
+    return TextEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids, _word_encoder(tokenizer), 100_000)
 
 
 def _word_encoder(tokenizer) -> Callable[[str, str], list[int]] | None:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from caseflow.llm.byte_pairs import SPLIT, BytePairs, encode_and_decode, merge_bytes
 from caseflow.llm.packing import best_fit, pack_documents
-from caseflow.llm.texts import ID, TextEncoder, library_encoder, tokenizer_file
+from caseflow.llm.texts import ID, Remembered, TextEncoder, library_encoder, tokenizer_file
 from caseflow.llm.token_files import decode_values, encode_values, token_file_round_trip
 
 BYTES, WORDS, RANKS = map(tokenizer_file, ("byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.tiktoken"))
@@ -50,6 +50,19 @@ def test_chunks_give_the_ids_of_whole_texts():
             assert np.frombuffer(encode(text), ID).tolist() == library(text)
 
 
+def test_only_keys_that_come_again_take_up_memory():
+    computed = []
+    memory = Remembered(lambda key: computed.append(key) or key.upper())
+    keys = [f"word{number}" for number in range(20_000)]
+    assert [memory[key] for key in keys] == [key.upper() for key in keys]
+    assert len(memory) < 1000  # a few share their mark with another key
+    assert [memory[key] for key in keys] == [key.upper() for key in keys]
+    assert len(memory) == len(keys)
+    computed.clear()
+    assert [memory[key] for key in keys] == [key.upper() for key in keys]
+    assert not computed
+
+
 def test_a_column_of_texts_gives_the_ids_of_each():
     parts = ["a", "The", "Été", "İ", "ǅ", "ſ", " ", " ", " ", "\n", "\t", "\v", "\x85", "\u3000", ".", "'s", "1", "世界", "́"]
     chosen = random.Random(4)

@@ -2,12 +2,13 @@
 
 import os
 import random
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseflow.functions.json import is_array_text, parse_object
+from caseflow.functions.json import STRICT, array_elements, is_array_text, parse_array, parse_object
 from caseflow.functions.keys import decode_int_key, encode_int_key, route
 from caseflow.operators.sequence import global_rank, latest_by_key, with_previous
 from caseflow.sources.keyed_table import KeyedTable
@@ -86,6 +87,28 @@ def test_only_whole_strict_json_objects_parse(spark):
     assert [r.i for r in arrays.where(is_array_text(F.col("t"))).collect()] == [0]
 
 
+def test_white_space_around_and_in_arrays(spark):
+    texts = {"[]": [], " [ \t]\r\n": [], "[1 ] ": ["1"], "\n[1, 2\n]": ["1", "2"], '["世界 "]\t': ["世界 "], "[] 1]": None,
+             "[1],[2]": None, "[1]\u3000": None, "[": None, "]": None, " ": None, "": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.found for r in rows.select("t", array_elements(F.col("t")).alias("found")).collect()} == texts
+
+
+def test_long_arrays_take_little_more_than_their_parse(spark):
+    rows = spark.range(200).select(F.concat(F.lit("["), F.repeat(F.lit(" "), 200_000), F.col("id"), F.lit("]")).alias("t")).persist()
+    element = T.StringType()
+
+    def seconds(parsed):
+        start = time.perf_counter()
+        assert rows.agg(F.sum(F.size(parsed))).first()[0] >= 200
+        return time.perf_counter() - start
+
+    alone, marked = F.from_json("t", T.ArrayType(element), STRICT), parse_array(F.col("t"), element)
+    times = [(seconds(alone), seconds(marked)) for _ in range(4)]
+    rows.unpersist()
+    assert min(t for _, t in times) < 3.5 * min(t for t, _ in times), times
+
+
 def test_upsert_rewrites_only_the_parts_it_touches(spark, workdir):
     schema = T.StructType([T.StructField("day", T.StringType()), T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
     table = KeyedTable(spark, f"{workdir}/dated", ["day", "k"], schema, F.col("day"))

@@ -39,10 +39,10 @@ ID = np.dtype("<u4")
 
 
 class Remembered(dict):
-    """``compute(key)`` for every key; short keys that come again are remembered, the ``limit`` latest of them at least.
+    """``compute(key)`` for every key; short keys are remembered, the ``limit`` latest that come again at least.
 
-    Most different keys come only once, and would take up most of the memory.  A full memory becomes
-    the old one, from which keys that are still in use move over.
+    A full memory becomes the old one, from which keys that are still in use move over.  From then on a new
+    key must come twice: most come only once, and would take up most of the memory.
     """
 
     def __init__(self, compute: Callable, limit: int = 450_000):
@@ -55,7 +55,7 @@ class Remembered(dict):
         if value is None:
             value = self._compute(key)
             mark = hash(key) % _MARKS
-            if len(key) > _LONGEST_KEPT or not self._met[mark]:
+            if len(key) > _LONGEST_KEPT or self._old and not self._met[mark]:
                 self._met[mark] = 1
                 return value
         if len(self) >= self._limit:

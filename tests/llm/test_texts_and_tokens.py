@@ -50,16 +50,16 @@ def test_chunks_give_the_ids_of_whole_texts():
             assert np.frombuffer(encode(text), ID).tolist() == library(text)
 
 
-def test_only_keys_that_come_again_take_up_memory():
+def test_keys_that_come_once_do_not_fill_the_memory():
     computed = []
-    memory = Remembered(lambda key: computed.append(key) or key.upper())
+    memory = Remembered(lambda key: computed.append(key) or key.upper(), limit=1000)
     keys = [f"word{number}" for number in range(20_000)]
     assert [memory[key] for key in keys] == [key.upper() for key in keys]
-    assert len(memory) < 1000  # a few share their mark with another key
-    assert [memory[key] for key in keys] == [key.upper() for key in keys]
-    assert len(memory) == len(keys)
+    assert len(memory) < 500  # a few share their mark with another key
+    again = keys[-400:]
+    assert [memory[key] for key in again] == [key.upper() for key in again]
     computed.clear()
-    assert [memory[key] for key in keys] == [key.upper() for key in keys]
+    assert [memory[key] for key in again] == [key.upper() for key in again]
     assert not computed
 
 

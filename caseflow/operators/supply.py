supply_retry_suspects: look for copies before decoding, in wider time buckets

Symptom: finding movements that were sent twice shuffled far more data than the topic holds.
Evidence: on 3.04 million messages (0.06 GB) 576 MB were shuffled: every message was decoded first, carried its text and its decoded fields, and went into two time buckets.
Fix: search the raw messages, in buckets of ten search spans so that only about a tenth of them go into a second bucket, and decode only the copies that were found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1344 -> 664 s, shuffle 5.95 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 57 -> 19 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 6754 -> 2073 s, shuffle 36.31 -> 16.27 GB, spill 6.52 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 81 -> 20 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 1 GB of input CPU 1404 -> 545 s, shuffle 5.95 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 58 -> 13 s, peak JVM execution memory of a task 604 -> 436 MB.

@@ -44,10 +44,9 @@ def classify_supply(envelope: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``unknown_kind``, ``missing_count`` (absent or null), ``bad_count``.  ``keep`` names further columns
     of the envelope to keep.
     """
-    parsed = envelope.select("topic", "partition", "offset", "timestamp", "value",
-                             parse_object_array(utf8_text(F.col("value")), _MOVEMENT).alias("_arr"))
-    parsed = parsed.select("topic", "partition", "offset", "timestamp", "value",
-                           object_from_array(F.col("_arr")).alias("_rec"))
+    base = dict.fromkeys(["topic", "partition", "offset", "timestamp", "value", *keep])
+    parsed = envelope.select(*base, parse_object_array(utf8_text(F.col("value")), _MOVEMENT).alias("_arr"))
+    parsed = parsed.select(*base, object_from_array(F.col("_arr")).alias("_rec"))
     rec = F.col("_rec")
     name = variant_string(rec["name"])
     kind = variant_string(rec["from"])

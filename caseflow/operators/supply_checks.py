@@ -39,32 +39,34 @@ def _earlier_copies(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[p
                 originals.append(offsets[place - 1])
             recent.append((micros, offset))
             insort(offsets, offset)
-        found = batch.select(["partition", "offset", "name", "kind", "quantity"]).take(pa.array(rows, pa.int64()))
+        found = batch.select(["topic", "partition", "offset", "micros", "value"]).take(pa.array(rows, pa.int64()))
         yield found.append_column("original_offset", pa.array(originals, pa.int64()))
 
 
 def retry_suspects(envelope: DataFrame, seconds: int = RETRY_SECONDS) -> DataFrame:
     """Valid movements whose partition holds the same value under a lower offset, sent up to ``seconds`` earlier.
 
-    ``original_offset`` is the highest of those offsets.  Time is cut into buckets of that length, so a
-    copy is looked for in two of them, and the copies of a very common value spread over many tasks.
+    ``original_offset`` is the highest of those offsets.  Time is cut into buckets of ten such spans, so the
+    copies of a very common value spread over many tasks; only messages from the last span of a bucket are
+    looked at in the next one too.  Copies have equal values, so only those that were found are decoded.
     Offsets need not rise with time.
     """
     limit = max(seconds * 1_000_000, 1)
-    moves = distinct_messages(classify_supply(envelope, keep=["value"])).where(F.col("reason").isNull())
-    micros = F.unix_micros("timestamp")
-    rows = moves.select("topic", "partition", "offset", "value", "name", "kind", "quantity", micros.alias("micros"),
-                        F.floor(micros / F.lit(limit)).alias("own"))
-    dealt = rows.select("*", F.explode(F.array("own", F.col("own") + 1)).alias("bucket"))
-    keys = ["topic", "partition", "value", "bucket"]
-    alone = Window.partitionBy(*keys)
-    several = (dealt.withColumn("asks", F.col("bucket") == F.col("own")).withColumn("copies", F.count(F.lit(1)).over(alone))
-                    .where(F.col("copies") > 1).sortWithinPartitions(*keys, "micros", "offset"))
+    messages = distinct_messages(envelope.select("topic", "partition", "offset", "timestamp", "value"))
+    rows = (messages.dropna(subset=["offset", "timestamp", "value"])  # without one of these, nothing is an earlier copy
+                    .select("topic", "partition", "offset", "value", F.unix_micros("timestamp").alias("micros")))
+    own, last = (F.floor((F.col("micros") + ahead) / F.lit(10 * limit)) for ahead in (0, limit))
+    dealt = rows.select("*", F.explode(F.sequence(own, last)).alias("bucket"))
+    keys = ["bucket", "value", "partition", "topic"]  # sorting compares the first key fastest, and buckets differ most
+    by_time = Window.partitionBy(*keys).orderBy("micros", "offset")
+    near = ((F.col("micros") - F.lag("micros").over(by_time) <= limit) | (F.lead("micros").over(by_time) - F.col("micros") <= limit))
+    several = dealt.withColumn("near", near).where("near").sortWithinPartitions(*keys, "micros", "offset")
     ship_package(envelope.sparkSession)
-    found = several.select("topic", "partition", "value", "bucket", "micros", "offset", "asks", "name", "kind", "quantity").mapInArrow(
+    found = several.select(*keys, "micros", "offset", (F.col("bucket") == own).alias("asks")).mapInArrow(
         lambda batches: _earlier_copies(batches, seconds * 1_000_000),
-        "partition int, offset long, name string, kind string, quantity long, original_offset long")
-    return found.select("partition", "offset", "original_offset", "name", "kind", "quantity")
+        "topic string, partition int, offset long, micros long, value binary, original_offset long")
+    moves = classify_supply(found.withColumn("timestamp", F.timestamp_micros("micros")), keep=["original_offset"])
+    return moves.where(F.col("reason").isNull()).select("partition", "offset", "original_offset", "name", "kind", "quantity")
 
 
 @F.pandas_udf(StringType())

@@ -53,6 +53,16 @@ def test_retries_equal_brute_force_when_time_and_offset_disagree(spark):
     assert len(got) == len(set(got)) and set(got) == wanted and len(wanted) > 50
 
 
+def test_only_found_retries_are_decoded(spark):
+    mask = {"name": "mask", "from": "采购", "count": 1}
+    rows = [(None, 1, mask, 0, 0), (None, 2, mask, 0, 3), (0, 3, mask, 0, 0), (0, 3, mask, 0, 0), (0, 4, mask, 0, 3.5),
+            (1, 5, None, 0, 0), (1, 6, None, 0, 0), (1, 7, "{", 0, 0), (1, 8, "{", 0, 0), (2, None, mask, 0, 0)]
+    found = retry_suspects(envelope(spark, rows))
+    assert [tuple(r) for r in found.collect()] == [(None, 2, 1, "mask", "采购", 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()  # the last step comes first
+    assert plan.count("from_json") == 1 and plan.index("from_json") < plan.index("MapInArrow")
+
+
 def test_spellings_of_one_item_meet(spark):
     names = ["mask-N95/box", "mask-N95／box", "mask - N95/box", "Mask-N95/box", "glove", "ｇｌｏｖｅ", "gown"]
     rows = [(0, i, {"name": n, "from": "消耗" if i % 2 else "采购", "count": i + 1}) for i, n in enumerate(names + names[:1])]

@@ -48,21 +48,21 @@ def classify_supply(envelope: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     parsed = envelope.select(*base, parse_object_array(utf8_text(F.col("value")), _MOVEMENT).alias("_arr"))
     parsed = parsed.select(*base, object_from_array(F.col("_arr")).alias("_rec"))
     rec = F.col("_rec")
-    name = variant_string(rec["name"])
-    kind = variant_string(rec["from"])
     count = rec["count"]
-    quantity = variant_integer(count)
-    known = F.coalesce(kind.isin(*KINDS), F.lit(False))
-    reason = (F.when(F.col("value").isNull(), "null_value")
-               .when(rec.isNull(), "not_json")
-               .when(name.isNull(), "missing_name")
-               .when(~known, "unknown_kind")
-               .when(count.isNull() | (variant_type(count) == "VOID"), "missing_count")
-               .when(quantity.isNull(), "bad_count"))
-    return compute_once(parsed.select(
+    # columns of their own, so that the reason does not read the fields from JSON values again
+    fields = parsed.select(
         "topic", "partition", "offset", "timestamp", *keep,
-        name.alias("name"), kind.alias("kind"), quantity.alias("quantity"), reason.alias("reason"),
-    ))
+        F.col("value").isNull().alias("_no_value"), rec.isNull().alias("_no_object"),
+        variant_string(rec["name"]).alias("name"), variant_string(rec["from"]).alias("kind"),
+        variant_integer(count).alias("quantity"), (count.isNull() | (variant_type(count) == "VOID")).alias("_no_count"))
+    known = F.coalesce(F.col("kind").isin(*KINDS), F.lit(False))
+    reason = (F.when(F.col("_no_value"), "null_value")
+               .when(F.col("_no_object"), "not_json")
+               .when(F.col("name").isNull(), "missing_name")
+               .when(~known, "unknown_kind")
+               .when(F.col("_no_count"), "missing_count")
+               .when(F.col("quantity").isNull(), "bad_count"))
+    return compute_once(fields.select("topic", "partition", "offset", "timestamp", *keep, "name", "kind", "quantity", reason.alias("reason")))
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:

@@ -36,6 +36,12 @@ def test_reasons_follow_the_first_failing_test(spark):
     assert sp.decode_supply(env).count() == 0
 
 
+def test_fields_of_a_message_are_read_once(spark):
+    plan = sp.classify_supply(envelope(spark, [(0, 0, None)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+    assert plan.count("variant_get(") == 4  # name, kind, and a count that is a number or a text
+
+
 def test_valid_counts_and_copies(spark):
     env = envelope(spark, [
         (0, 0, {"name": "a/x", "from": "消耗", "count": 673}),

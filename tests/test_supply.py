@@ -91,3 +91,12 @@ def test_daily_ledger_uses_local_dates(spark):
     rows = sp.supply_daily_ledger(sp.signed_movements(sp.decode_supply(env))).orderBy("day").collect()
     assert [str(r.day) for r in rows] == ["2020-04-01", "2020-04-02"]
     assert [r.stock for r in rows] == [11, -4] and [r.stock_to_date for r in rows] == [11, 7]
+
+
+def test_daily_ledger_reads_each_message_once(spark):
+    mask = {"name": "mask", "from": "采购", "count": "2"}
+    rows = [(0, 1, mask), (0, 1, mask), (None, 1, mask), (0, 2, None), (0, 3, {**mask, "name": None}), (0, 4, {**mask, "from": "消耗"}, 0, 86_400)]
+    daily = sp.supply_daily_ledger(sp.signed_movements(sp.decode_supply(envelope(spark, rows))))
+    assert [(r.name, r.stock, r.stock_to_date) for r in daily.orderBy("day").collect()] == [("mask", 4, 4), ("mask", -2, 2)]
+    plan = daily._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1 and plan.count("variant_get(") == 4
